@@ -57,3 +57,28 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     value = F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
     out = picked.groupBy(*g, "n").pivot("_name", list(probs.keys())).agg(F.first(value))
     return out.withColumn("n", F.col("n").cast("bigint"))
+
+
+def ordered_positions(df: DataFrame, order_cols: list, name: str = "position",
+                      partitions: int | None = None) -> DataFrame:
+    """Add a 1-based global position in the given order without a one-task window.
+
+    The rows are range-partitioned and sorted on the order columns; a row's
+    position is the number of rows in earlier partitions (a table with one
+    row per partition) plus its index inside its own partition.  The order
+    columns must identify rows uniquely for the position to be deterministic.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (df.repartitionByRange(nparts, *order_cols).sortWithinPartitions(*order_cols)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))))
+    ordered = ordered.checkpoint(eager=True)
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: the window input is bounded by the partition count.
+    counts = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    out = ordered.join(F.broadcast(counts.select("_pid", "_offset", "_first")), "_pid")
+    pos = (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("bigint")
+    return out.withColumn(name, pos).drop("_pid", "_idx", "_offset", "_first")
