@@ -82,3 +82,42 @@ def ordered_positions(df: DataFrame, order_cols: list, name: str = "position",
     out = ordered.join(F.broadcast(counts.select("_pid", "_offset", "_first")), "_pid")
     pos = (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("bigint")
     return out.withColumn(name, pos).drop("_pid", "_idx", "_offset", "_first")
+
+
+def running_totals(df: DataFrame, order_cols: list, value_cols: list[str],
+                   partitions: int | None = None) -> DataFrame:
+    """Inclusive running sums of ``value_cols`` in a global order, without a one-task window.
+
+    Range partitioning spreads the rows; sums within a partition come from a
+    window partitioned by partition id, and the totals of earlier partitions
+    (one row per partition) are added as offsets.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (df.repartitionByRange(nparts, *order_cols).sortWithinPartitions(*order_cols)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_idx", F.monotonically_increasing_id()))
+    ordered = ordered.checkpoint(eager=True)
+    totals = ordered.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    w_parts = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: bounded by the partition count.
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(w_parts), F.lit(0))
+                                      .alias(f"_o_{c}") for c in value_cols])
+    w_in = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    out = ordered.join(F.broadcast(offsets), "_pid")
+    for c in value_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.sum(c).over(w_in))
+    return out.drop("_pid", "_idx", *[f"_o_{c}" for c in value_cols])
+
+
+def kth_cutoffs(df: DataFrame, group_cols: list[str], value_col: str, share: float,
+                accuracy: int = 1_000_000) -> DataFrame:
+    """Per group: the value below which ``share`` of the group's values lie.
+
+    A Greenwald-Khanna summary with rank error at most n / accuracy, so the
+    count below the cut-off is share * n within that error.
+    """
+    return df.groupBy(*group_cols).agg(
+        F.percentile_approx(value_col, share, accuracy).alias("cutoff"),
+        F.count(F.lit(1)).alias("n"))
