@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import approx, cleaning, reports, timeseries, versions
+from roadpulse.operators import approx, cleaning, reports, spatial, timeseries, versions
 from roadpulse.plans.history import HISTORY_COLUMNS, IncidentPipeline
 from roadpulse.session import new_run_dir
 
@@ -220,4 +220,14 @@ def approx_heavy_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_heavy_sectors(_history(spark, tables_dir))
 
 
-__all__ = ["HISTORY_COLUMNS", "F"]
+def hotspot_region_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.hotspot_regions(_history(spark, tables_dir))
+
+
+def incident_spatial_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density clusters of incidents with valid coordinates (200 m, 10 points)."""
+    pts = _history(spark, tables_dir).filter(F.col("coords_valid"))
+    return spatial.density_clusters(pts, eps_km=0.2, min_pts=10)
+
+
+__all__ = ["HISTORY_COLUMNS"]
