@@ -46,8 +46,15 @@ def build_session(master: str = "local[*]", app_name: str = "roadpulse",
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and published tables of this session."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """Shared folder for checkpoints and published tables of this session.
+
+    ``spark.checkpoint.dir`` is a static setting: it is read, never changed.
+    Without it, a local-mode session gets a fresh private checkpoint folder
+    via ``setCheckpointDir``, which later calls find again.
+    """
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if root and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -56,10 +63,8 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; a cluster run needs a shared folder for "
                 "checkpoints and published tables")
-        root = tempfile.mkdtemp(prefix="roadpulse-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadpulse-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
