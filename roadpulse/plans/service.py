@@ -111,7 +111,7 @@ def event_neighbour_rows(spark: SparkSession, tables_dir: str, resolved: DataFra
         corridor = F.col("_sent")
     req = neighbours.requests_frame(ev, "event_key", F.col("latitude"), F.col("longitude"),
                                     F.col("event_cause"), corridor, F.lit(5))
-    res = neighbours.exact_top_k(candidate_index(p), req)
+    res = neighbours.exact_top_k(candidate_index(p, bonus_classes=True), req)
     return res.select(F.col("q_id").alias("event_key"), "rank", "id", "distance_km", "score")
 
 

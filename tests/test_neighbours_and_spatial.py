@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import haversine_km_py
@@ -38,10 +39,11 @@ def brute_top_k(cands, q, k):
     return [i for _, i in scored[:k]]
 
 
-def test_exact_top_k_matches_brute_force(spark):
+@pytest.mark.parametrize("classes", [False, True])
+def test_exact_top_k_matches_brute_force(spark, classes):
     cands_df = make_candidates(spark)
     cands = cands_df.collect()
-    idx = neighbours.build_index(cands_df)
+    idx = neighbours.build_bonus_index(cands_df) if classes else neighbours.build_index(cands_df)
     reqs = [
         {"id": 1, "lat": 12.97, "lon": 77.59, "cause": "accident", "corridor": "C1", "k": 5},
         {"id": 2, "lat": 12.9, "lon": 77.5, "cause": None, "corridor": None, "k": 3},
