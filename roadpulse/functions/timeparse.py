@@ -45,7 +45,7 @@ def parse_utc(col: Column | str) -> Column:
 
 
 def parse_utc_by_parts(col: Column | str) -> Column:
-    """Reference parser building the instant from its numeric parts (slower)."""
+    """Same parse, building the instant from its numeric parts (slower; kept for checks)."""
     s = ustrip(col)
 
     def part(i: int) -> Column:

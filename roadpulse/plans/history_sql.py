@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history build and its reports.
+"""Independent SQL (DuckDB dialect) for the history build and its reports.
 
 An independent statement of what the Spark jobs compute, written directly
 from the rules rather than from the Spark code, over tables registered as
@@ -18,7 +18,10 @@ def _trim(col: str) -> str:
 
 def _ts(col: str) -> str:
     s = _trim(col)
-    part = lambda i: f"regexp_extract({s}, '{_TIME}', {i})"
+
+    def part(i: int) -> str:
+        return f"regexp_extract({s}, '{_TIME}', {i})"
+
     off = part(8)
     off_min = (f"(CASE WHEN {off} IN ('', 'Z') THEN 0 ELSE "
                f"(CASE WHEN substr({off}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
@@ -370,8 +373,8 @@ SELECT delivery_id, event_key,
 FROM incoming_events
 """
 
-# Query name -> reference SQL, for every job stated here.
-REFERENCE_SQL = {
+# Query name -> SQL statement of its result, for every job stated here.
+JOB_SQL = {
     "priority_mode_imputation": PRIORITY_FILL_SQL,
     "clearance_time_labels": CLEARANCE_LABELS_SQL,
     "cleaning_health_counts": CLEANING_HEALTH_SQL,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -98,6 +99,19 @@ def _stage_done(spark: SparkSession, version_dir: str, stage: str) -> bool:
     return path_exists(spark, f"{version_dir}/{stage}/_DONE")
 
 
+def _new_attempt(stage: str) -> str:
+    """A fresh folder for one attempt at a stage; a finished attempt is named in _DONE."""
+    return f"{stage}/attempt-{uuid.uuid4().hex[:12]}"
+
+
+def _done_folder(spark: SparkSession, stage: str) -> str:
+    return f"{stage}/{read_marker(spark, f'{stage}/_DONE').strip()}"
+
+
+def _finish(spark: SparkSession, stage: str, attempt: str) -> None:
+    write_marker(spark, f"{stage}/_DONE", attempt.rsplit("/", 1)[1])
+
+
 def _write_json(spark: SparkSession, path: str, payload: dict) -> None:
     write_marker(spark, path, json.dumps(payload, sort_keys=True))
 
@@ -106,6 +120,7 @@ def _fit_closure(p: IncidentPipeline, frame: DataFrame, version_dir: str) -> dic
     spark = p.spark
     stage = f"{version_dir}/closure"
     if not _stage_done(spark, version_dir, "closure"):
+        out = _new_attempt(stage)
         train = frame.filter(~F.col("is_test"))
         fit_part = train.filter(~F.col("is_validation"))
         weights = training.class_weights(train.select(LABEL, "is_test"))
@@ -114,15 +129,15 @@ def _fit_closure(p: IncidentPipeline, frame: DataFrame, version_dir: str) -> dic
         gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                             seed=MODEL_SEED, checkpointInterval=10, **CLOSURE_PARAMS)
         model = Pipeline(stages=[_assembler(), gbt]).fit(fit_part)
-        model.write().overwrite().save(f"{stage}/model")
-        model = PipelineModel.load(f"{stage}/model")
+        model.write().save(f"{out}/model")
+        model = PipelineModel.load(f"{out}/model")
         # Scores are written once and read back, so the metrics see fixed inputs.
         _closure_scores(model, train.filter(F.col("is_validation"))).select("score", "label") \
-            .write.mode("overwrite").parquet(f"{stage}/validation_scores")
+            .write.parquet(f"{out}/validation_scores")
         _closure_scores(model, frame.filter(F.col("is_test"))).select("score", "label") \
-            .write.mode("overwrite").parquet(f"{stage}/test_scores")
-        val = spark.read.parquet(f"{stage}/validation_scores")
-        test = spark.read.parquet(f"{stage}/test_scores")
+            .write.parquet(f"{out}/test_scores")
+        val = spark.read.parquet(f"{out}/validation_scores")
+        test = spark.read.parquet(f"{out}/test_scores")
         sweep = evaluation.threshold_sweep(val, "score", "label")
         best = sweep.filter("is_best").select("threshold").first()
         threshold = F.lit(float(best[0]) if best else evaluation.DEFAULT_THRESHOLD)
@@ -131,24 +146,25 @@ def _fit_closure(p: IncidentPipeline, frame: DataFrame, version_dir: str) -> dic
                                        "threshold"]}
         metrics["train_rows"] = train.count()
         metrics["test_rows"] = frame.filter(F.col("is_test")).count()
-        _write_json(spark, f"{stage}/metrics.json", metrics)
-        write_marker(spark, f"{stage}/_DONE")
-    return json.loads(read_marker(spark, f"{stage}/metrics.json"))
+        _write_json(spark, f"{out}/metrics.json", metrics)
+        _finish(spark, stage, out)
+    return json.loads(read_marker(spark, f"{_done_folder(spark, stage)}/metrics.json"))
 
 
 def _fit_clearance(p: IncidentPipeline, frame: DataFrame, version_dir: str) -> dict:
     spark = p.spark
     stage = f"{version_dir}/clearance"
     if not _stage_done(spark, version_dir, "clearance"):
+        out = _new_attempt(stage)
         train = frame.filter(~F.col("is_test_reg"))
         gbt = GBTRegressor(featuresCol="features", labelCol="log_hours_to_clear", seed=MODEL_SEED,
                            checkpointInterval=10, **CLEARANCE_PARAMS)
         model = Pipeline(stages=[_assembler(), gbt]).fit(train)
-        model.write().overwrite().save(f"{stage}/model")
-        model = PipelineModel.load(f"{stage}/model")
+        model.write().save(f"{out}/model")
+        model = PipelineModel.load(f"{out}/model")
         model.transform(frame.filter(F.col("is_test_reg"))).select(
-            "prediction", "log_hours_to_clear").write.mode("overwrite").parquet(f"{stage}/test_predictions")
-        test = spark.read.parquet(f"{stage}/test_predictions")
+            "prediction", "log_hours_to_clear").write.parquet(f"{out}/test_predictions")
+        test = spark.read.parquet(f"{out}/test_predictions")
         rep = evaluation.regression_hours_report(test, "prediction", "log_hours_to_clear").first()
         median_target = exact_percentiles(train.withColumn("_g", F.lit(0)), ["_g"],
                                           "log_hours_to_clear", {"m": 0.5}).select("m").first()[0]
@@ -158,10 +174,10 @@ def _fit_clearance(p: IncidentPipeline, frame: DataFrame, version_dir: str) -> d
         metrics = {"mae": rep["mae"], "median_ae": rep["median_ae"],
                    "median_true_hours": rep["median_true_hours"],
                    "train_rows": train.count(), "test_rows": test.count()}
-        _write_json(spark, f"{stage}/baseline.json", {"median_target_mae": base["mae"]})
-        _write_json(spark, f"{stage}/metrics.json", metrics)
-        write_marker(spark, f"{stage}/_DONE")
-    return json.loads(read_marker(spark, f"{stage}/metrics.json"))
+        _write_json(spark, f"{out}/baseline.json", {"median_target_mae": base["mae"]})
+        _write_json(spark, f"{out}/metrics.json", metrics)
+        _finish(spark, stage, out)
+    return json.loads(read_marker(spark, f"{_done_folder(spark, stage)}/metrics.json"))
 
 
 def _closure_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -178,11 +194,11 @@ def train_and_publish(p: IncidentPipeline) -> tuple[str, dict, dict]:
     closure = _fit_closure(p, frame, version_dir)
     clearance = _fit_clearance(p, frame, version_dir)
     if not path_exists(spark, f"{version_dir}/bundle/_DONE"):
-        _codes(p).write.mode("overwrite").parquet(f"{version_dir}/bundle/codes")
-        p.lookups.write.mode("overwrite").parquet(f"{version_dir}/bundle/lookups")
-        _write_json(spark, f"{version_dir}/bundle/threshold.json",
-                    {"threshold": closure.get("threshold")})
-        write_marker(spark, f"{version_dir}/bundle/_DONE")
+        out = _new_attempt(f"{version_dir}/bundle")
+        _codes(p).write.parquet(f"{out}/codes")
+        p.lookups.write.parquet(f"{out}/lookups")
+        _write_json(spark, f"{out}/threshold.json", {"threshold": closure.get("threshold")})
+        _finish(spark, f"{version_dir}/bundle", out)
     write_marker(spark, models_root(spark) + "/_LATEST", version)
     return version, closure, clearance
 
@@ -192,14 +208,15 @@ class ModelBundle:
 
     def __init__(self, spark: SparkSession, version: str):
         root = f"{models_root(spark)}/{version}"
+        bundle = _done_folder(spark, f"{root}/bundle")
         self.version = version
-        self.closure = PipelineModel.load(f"{root}/closure/model")
-        self.clearance = PipelineModel.load(f"{root}/clearance/model")
-        self.codes = spark.read.parquet(f"{root}/bundle/codes")
-        self.lookups = spark.read.parquet(f"{root}/bundle/lookups")
+        self.closure = PipelineModel.load(f"{_done_folder(spark, f'{root}/closure')}/model")
+        self.clearance = PipelineModel.load(f"{_done_folder(spark, f'{root}/clearance')}/model")
+        self.codes = spark.read.parquet(f"{bundle}/codes")
+        self.lookups = spark.read.parquet(f"{bundle}/lookups")
         self.threshold = 0.5
         try:
-            t = json.loads(read_marker(spark, f"{root}/bundle/threshold.json") or "{}")
+            t = json.loads(read_marker(spark, f"{bundle}/threshold.json") or "{}")
             if t.get("threshold") is not None:
                 self.threshold = float(t["threshold"])
         except (ValueError, TypeError):

@@ -40,6 +40,7 @@ def test_card_thresholds_on_boundaries(spark):
 
 
 def test_event_validation_and_first_delivery(spark):
+    # Deliveries made up for the test: a redelivery, a payload missing fields, a blank cause.
     t0 = dt.datetime(2024, 5, 1, 10, 0)
     names = INCOMING_EVENT_SCHEMA.names
     base = dict.fromkeys(names)
@@ -67,6 +68,7 @@ def test_event_validation_and_first_delivery(spark):
 
 def test_feedback_repeats_and_rejects(spark):
     names = FEEDBACK_LOG_SCHEMA.names
+    # Log entries made up for the test: a repeated append and two entries missing a field.
     rows = [
         (1, "f1", "2024-01-01T00:00:00.000001+00:00", " INC1 ", 0.7, True, 1.0, 2.0, None),
         (2, "f1", "2024-01-01T00:00:00.000001+00:00", " INC1 ", 0.7, True, 1.0, 2.0, None),

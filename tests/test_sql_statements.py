@@ -8,11 +8,11 @@ import pandas as pd
 import pytest
 
 from roadpulse.plans import jobs, service
-from roadpulse.plans.history_sql import REFERENCE_SQL
+from roadpulse.plans.history_sql import JOB_SQL
 
 TABLES = ["incidents", "incoming_events", "feedback_log", "similarity_requests", "replan_requests"]
 
-JOBS = {name: getattr(jobs, name, None) or getattr(service, name) for name in REFERENCE_SQL}
+JOBS = {name: getattr(jobs, name, None) or getattr(service, name) for name in JOB_SQL}
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
@@ -58,7 +58,10 @@ def compare(spark_df: pd.DataFrame, ref: pd.DataFrame, name: str) -> None:
     cols = list(spark_df.columns)
     ref = ref[cols]
     a, b = normalise(spark_df), normalise(ref)
-    key = lambda df: df.astype(str).apply(lambda r: "|".join(r), axis=1)
+
+    def key(df):
+        return df.astype(str).apply(lambda r: "|".join(r), axis=1)
+
     a = a.iloc[key(a).argsort(kind="stable")].reset_index(drop=True)
     b = b.iloc[key(b).argsort(kind="stable")].reset_index(drop=True)
     assert len(a) == len(b), f"{name}: {len(a)} rows vs {len(b)}"
@@ -68,8 +71,8 @@ def compare(spark_df: pd.DataFrame, ref: pd.DataFrame, name: str) -> None:
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, name, scale):
+@pytest.mark.parametrize("name", sorted(JOB_SQL))
+def test_job_matches_sql_statement(spark, name, scale):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = JOBS[name](spark, tables_dir).toPandas()
-    compare(got, duck(tables_dir, REFERENCE_SQL[name]), name)
+    compare(got, duck(tables_dir, JOB_SQL[name]), name)
