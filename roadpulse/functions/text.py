@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex in Unicode mode: \s covers tab, newline and no-break space as well.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_SPACE = "".join(chr(c) for c in [
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 
 # Closure label texts read as true (compared after trimming and lower-casing).
 TRUE_LABELS = ("true", "1", "yes")
@@ -15,9 +20,12 @@ KNOWN_LABELS = ("true", "false", "1", "0", "yes", "no")
 
 
 def ustrip(col: Column | str) -> Column:
-    """Strip leading and trailing Unicode white space (nulls stay null)."""
+    """Strip leading and trailing Unicode white space (nulls stay null).
+
+    A character-set trim: no regular expression per value.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(UNICODE_SPACE))
 
 
 def clean_text(col: Column | str, lower: bool = False) -> Column:
