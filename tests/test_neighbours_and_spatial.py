@@ -130,3 +130,17 @@ def test_density_clusters_match_brute_force(spark):
                           if core[j] and dist[i][j] <= 0.2)
             want = (False, near[0][1] if near else None)
         assert got[pts[i][0]] == want, pts[i][0]
+
+
+def test_approximate_search_meets_recall_bound(spark, tiny):
+    from roadpulse.plans import similarity
+    exact = similarity.similar_incidents(spark, tiny).toPandas()
+    approx = similarity.approx_similar_incidents(spark, tiny).toPandas()
+    shares = []
+    for q, g in exact.groupby("query_id"):
+        mine = approx[approx.query_id == q]
+        assert len(mine) == len(g)
+        shares.append(len(set(mine.id) & set(g.id)) / len(g))
+    assert sum(shares) / len(shares) >= 0.95 and min(shares) >= 0.6
+    merged = approx.merge(exact, on=["query_id", "id"], suffixes=("", "_x"))
+    assert (abs(merged.score - merged.score_x) < 1e-9).all()
