@@ -87,7 +87,6 @@ def time_columns(hour: Column, weekday: Column, month: Column,
 def add_time_features(df: DataFrame, ts_col: str = "start_datetime",
                       config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
     ts = F.col(ts_col)
-    cols = time_columns(utc_hour(ts), utc_weekday(ts), utc_month(ts), config)
     # Evaluate hour/weekday once, then derive the rest from the columns.
     df = df.withColumns({"hour": utc_hour(ts), "weekday": utc_weekday(ts), "month": utc_month(ts)})
     cols = time_columns(F.col("hour"), F.col("weekday"), F.col("month"), config)

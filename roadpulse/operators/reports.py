@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.numeric import round_half_even
-from roadpulse.functions.timeparse import hours_between, utc_date, utc_month_start
+from roadpulse.functions.timeparse import hours_between, utc_month_start
 from roadpulse.operators.stats import exact_percentiles
 
 HOTSPOT_DIMENSIONS = ["corridor", "zone", "police_station", "event_cause"]
@@ -266,6 +266,3 @@ def open_incident_backlog(history: DataFrame) -> DataFrame:
     med = exact_percentiles(df, ["police_station"], "_age", {"median_age_hours": 0.5}).drop("n")
     return counts.join(med, "police_station", "left")
 
-
-def utc_day(col: str = "start_datetime") -> Column:
-    return utc_date(F.col(col))
