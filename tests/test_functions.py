@@ -82,3 +82,11 @@ def test_haversine_matches_python(spark):
            .collect()]
     for p, g in zip(pts, got):
         assert math.isclose(g, haversine_km_py(*p), rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_parsers_agree_on_odd_exports(spark, odd):
+    from roadpulse.functions.timeparse import parse_utc_by_parts
+    from roadpulse.sources.tables import read_incident_export, table_path
+    raw = read_incident_export(spark, table_path(odd, "incidents"))
+    for c in ["start_datetime", "closed_datetime", "modified_datetime", "created_date"]:
+        assert raw.filter(~parse_utc(c).eqNullSafe(parse_utc_by_parts(c))).count() == 0, c
