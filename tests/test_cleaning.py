@@ -95,3 +95,14 @@ def test_odd_tables_clean_without_dropping(spark, odd):
     raw = read_incident_export(spark, table_path(odd, "incidents"))
     assert cleaning.clean_incidents(raw).count() == raw.count()
     assert cleaning.clean_incidents(raw).filter(F.col("priority").isNull()).count() == 0
+
+
+def test_cleaning_scan_reads_only_needed_columns(spark, tiny):
+    from roadpulse.sources.tables import DROPPED_COLUMNS, read_incident_export, table_path
+    raw = read_incident_export(spark, table_path(tiny, "incidents"))
+    plan = cleaning.clean_incidents(raw)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.split("\n") if "ReadSchema" in line]
+    assert schemas
+    for line in schemas:
+        for c in DROPPED_COLUMNS:
+            assert f"{c}:" not in line, c
