@@ -66,15 +66,20 @@ def test_exact_top_k_matches_brute_force(spark, classes):
         assert have == want, r["id"]
 
 
-def test_radius_counts_match_brute_force(spark):
+@pytest.mark.parametrize("classes", [False, True])
+def test_radius_counts_match_brute_force(spark, classes):
     cands_df = make_candidates(spark).withColumn("requires_road_closure",
                                                  F.col("event_cause") == "protest")
     cands = cands_df.collect()
-    idx = neighbours.build_index(cands_df.drop("corridor").withColumn("corridor", F.lit(None)))
+    if classes:
+        idx = neighbours.build_bonus_index(cands_df)
+    else:
+        idx = neighbours.build_index(cands_df.drop("corridor").withColumn("corridor", F.lit(None)))
     req_df = spark.createDataFrame([(1, 12.97, 77.591, "accident"), (2, 13.5, 78.1, "protest")],
                                    "qid bigint, lat double, lon double, cause string")
     req = neighbours.requests_frame(req_df, "qid", F.col("lat"), F.col("lon"), F.col("cause"),
-                                    F.lit(None).cast("string"), F.lit(1))
+                                    F.lit(None).cast("string"), F.lit(1),
+                                    match=F.lit(neighbours.ALL_CLASS) if classes else None)
     got = {r.q_id: r for r in neighbours.within_radius_counts(idx, req, 0.5).collect()}
     for qid, lat, lon, cause in [(1, 12.97, 77.591, "accident"), (2, 13.5, 78.1, "protest")]:
         inside = [c for c in cands if haversine_km_py(lat, lon, c.latitude, c.longitude) <= 0.5]
