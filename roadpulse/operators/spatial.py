@@ -1,9 +1,5 @@
 """Spatial grouping: connected hotspot regions and density clusters.
 
-Connected components use min-label propagation over an edge table with a
-pointer-jumping shortcut (each vertex also takes its label's label), which
-halves path lengths every round; every round is checkpointed to cut lineage.
-
 Density clustering (points within ``eps`` km are neighbours; a point with at
 least ``min_pts`` points within ``eps``, itself included, is core) runs on a
 grid whose cells have a diagonal of at most ``eps``:
@@ -25,35 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import KM_PER_DEGREE, haversine_km
+from roadpulse.operators.components import connected_components
 from roadpulse.session import work_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(v, component): component is the smallest vertex id in v's component.
-
-    ``vertices`` has column ``v``; ``edges`` has ``src``, ``dst`` (undirected).
-    """
-    work_root(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        cand = both.join(labels.withColumnRenamed("v", "dst").withColumnRenamed("label", "nl"),
-                         "dst").select(F.col("src").alias("v"), F.col("nl").alias("label"))
-        step = labels.unionByName(cand).groupBy("v").agg(F.min("label").alias("label"))
-        hop = step.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        step = step.join(hop, step["label"] == hop["_lv"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
-        step = step.checkpoint(eager=True)
-        changed = step.join(labels.withColumnRenamed("label", "_old"), "v") \
-            .filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = step
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def hotspot_regions(history: DataFrame, min_count: int = 5, mean_factor: float = 3.0) -> DataFrame:
     """Hot grid sectors joined into 8-connected regions."""
     sectors = history.groupBy("lat_grid", "lon_grid", "geo_sector").agg(
