@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import (decontamination, main_text, packing, passages, personal_data, quality, rules,
+from roadpulse.llm import (decontamination, main_text, near_duplicates, packing, passages, personal_data, quality, rules,
                            sharding, suffixes)
 
 
@@ -117,3 +117,8 @@ def documents_without_repeated_substrings(spark: SparkSession, tables: str) -> D
     """Every document less the strings of 50 bytes or more that earlier documents hold."""
     kept = suffixes.remove_repeated_substrings(_read(spark, tables, "documents", "doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the smallest id of its group of near duplicates."""
+    return near_duplicates.near_duplicate_components(_read(spark, tables, "documents", "doc_id", "text"))
