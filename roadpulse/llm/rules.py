@@ -27,6 +27,8 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     trimmed = F.btrim(body, F.lit(_SPACE_CHARS))
     lines = F.filter(F.split(body, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     # Each step is a column of its own, since lambdas evaluate what they refer to per element.
+    # The counts leave through explode, or filters on them would be pushed into those lambdas.
+    counts = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
     return (
         docs.withColumn("_words", F.when(trimmed == "", F.array().cast("array<string>"))
                         .otherwise(F.split(trimmed, SPACE, -1)))
@@ -49,7 +51,9 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             lambda state, i: F.struct((state["n"] + F.least(i - state["last"], F.lit(3))).alias("n"),
                                       i.alias("last")),
             lambda state: state["n"]))
-        .drop("_words", "_lines", "_phrases", "_repeats", "_starts"))
+        .withColumn("_counts", F.explode(F.array(F.struct(*counts))))
+        .drop("_words", "_lines", "_phrases", "_repeats", "_starts", *counts)
+        .select("*", "_counts.*").drop("_counts"))
 
 
 def default_rules(text: str = "text") -> dict[str, Column]:
