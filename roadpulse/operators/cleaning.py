@@ -61,7 +61,7 @@ def priority_mode(raw: DataFrame, config: CleaningConfig = DEFAULT_CLEANING) ->
     counts = p.groupBy("p").agg(F.count(F.lit(1)).alias("n"))
     return counts.agg(
         F.coalesce(
-            F.min_by(F.col("p"), F.struct(-F.col("n"), F.col("p"))),
+            F.min_by("p", F.when(F.col("p").isNotNull(), F.struct(-F.col("n"), F.col("p")))),
             F.lit(config.default_priority)).alias("fill_value"),
         F.coalesce(F.max(F.when(F.col("p").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint")
         .alias("mode_count"),

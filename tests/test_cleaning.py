@@ -18,6 +18,11 @@ def test_priority_mode_tie_takes_smallest(spark):
     assert (r.fill_value, r.mode_count, r.nonnull_rows, r.null_rows) == ("High", 1, 2, 1)
 
 
+def test_priority_mode_ignores_nulls_however_many(spark):
+    df = raw_rows(spark, [{"id": str(i), "priority": p} for i, p in enumerate(["Low", "Low", None, None, None])])
+    assert cleaning.priority_mode(df).first().fill_value == "Low"
+
+
 def test_priority_mode_all_null_defaults_high(spark):
     df = raw_rows(spark, [{"id": "a"}, {"id": "b"}])
     assert cleaning.priority_mode(df).first().fill_value == "High"
