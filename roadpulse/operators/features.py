@@ -151,7 +151,7 @@ def global_rate(base: DataFrame, label_col: str = "requires_road_closure") -> Da
     return base.agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.coalesce(F.sum(F.col(label_col).cast("int")), F.lit(0)).cast("bigint").alias("positives"),
-    ).withColumn("value", F.col("positives") / F.col("n"))
+    ).withColumn("value", F.try_divide("positives", "n"))
 
 
 def lookup_values(counts: DataFrame, g: Column, config: FeatureConfig = DEFAULT_FEATURES
@@ -181,12 +181,6 @@ def lookup_values(counts: DataFrame, g: Column, config: FeatureConfig = DEFAULT_
     return out
 
 
-def _sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only for a table whose row count is checked to be small."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def apply_lookups(df: DataFrame, lookups: DataFrame, missing_rate: Column | None,
                   missing_freq: Column | None = None,
                   features: dict[str, str] | None = None) -> DataFrame:

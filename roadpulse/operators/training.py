@@ -144,6 +144,20 @@ def out_of_fold_rates(base: DataFrame, smoothing: float = 12.0) -> DataFrame:
     return out.drop("g_f")
 
 
+def out_of_fold_hotspots(rows: DataFrame, config: features.FeatureConfig = features.DEFAULT_FEATURES
+                         ) -> DataFrame:
+    """Hotspot and impact scores from the out-of-fold rates.
+
+    The scale is the largest raw hotspot of the row's own fold.  Its rates come
+    from the other folds, so no row's label reaches that row's own scores.
+    """
+    rows = rows.withColumn("raw_hotspot", features.raw_hotspot(config))
+    scale = rows.groupBy("fold").agg(F.max("raw_hotspot").alias("_m")).select(
+        "fold", F.when(F.col("_m") > 0, F.col("_m")).otherwise(F.lit(1.0)).alias("_m"))
+    return rows.join(F.broadcast(scale), "fold").withColumns(features.score_columns(
+        F.col("raw_hotspot"), F.col("_m"), F.col("priority"), config)).drop("_m")
+
+
 def clearance_target(rows: DataFrame, current: DataFrame) -> DataFrame:
     """Log target with the imputed default and clipping, plus the observed-only variant."""
     times = current.select("id", "start_datetime", "closed_datetime", "has_valid_clearance",

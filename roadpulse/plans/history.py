@@ -3,17 +3,19 @@
 ``IncidentPipeline`` wires the operators together for one incident export and
 materialises the tables other jobs read (current state, history, lookup
 bundle) below the session's work area, keyed by a fingerprint of the export
-so that every job of a session shares one build and a changed export is
-rebuilt.  Each table is read back from its written files, which cuts lineage.
+and the settings, so that every job of a session shares one build and a changed
+export or setting is rebuilt.  Each table is read back from its written files, which cuts lineage.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions.timeparse import parse_utc
 from roadpulse.operators import cleaning, features, versions
 from roadpulse.operators.features import FREQUENCY_FEATURES, RATE_FEATURES
 from roadpulse.session import materialize, source_fingerprint
@@ -73,25 +75,36 @@ def hotspot_row(history: DataFrame) -> DataFrame:
 
 
 class IncidentPipeline:
-    """Shared build of the incident tables for one export."""
+    """Shared build of the incident tables for one export.
+
+    ``modified_before`` (a UTC time) leaves out rows modified later or at no
+    known time: the build as it was then.
+    """
 
     def __init__(self, spark: SparkSession, export_path: str, fmt: str = "parquet",
                  cleaning_config: cleaning.CleaningConfig = cleaning.DEFAULT_CLEANING,
-                 feature_config: features.FeatureConfig = features.DEFAULT_FEATURES):
+                 feature_config: features.FeatureConfig = features.DEFAULT_FEATURES,
+                 modified_before: str | None = None):
         self.spark = spark
         self.export_path = export_path
         self.fmt = fmt
         self.cleaning_config = cleaning_config
         self.feature_config = feature_config
-        self.key = source_fingerprint(export_path)
+        self.modified_before = modified_before
+        settings = repr((fmt, cleaning_config, feature_config, modified_before))
+        self.key = "-".join([source_fingerprint(spark, export_path),
+                             hashlib.sha1(settings.encode()).hexdigest()[:8]])
 
     @classmethod
-    def for_tables(cls, spark: SparkSession, tables_dir: str) -> "IncidentPipeline":
-        return cls(spark, table_path(tables_dir, "incidents"))
+    def for_tables(cls, spark: SparkSession, tables_dir: str, **settings) -> "IncidentPipeline":
+        return cls(spark, table_path(tables_dir, "incidents"), **settings)
 
     @property
     def raw(self) -> DataFrame:
-        return read_incident_export(self.spark, self.export_path, self.fmt)
+        rows = read_incident_export(self.spark, self.export_path, self.fmt)
+        if self.modified_before is None:
+            return rows
+        return rows.filter(parse_utc("modified_datetime") < parse_utc(F.lit(self.modified_before)))
 
     @cached_property
     def priority_fill(self) -> DataFrame:

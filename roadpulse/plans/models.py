@@ -3,8 +3,8 @@
 Training writes one bundle version below ``<work>/roadpulse/models``: both
 fitted models, the ordinal codes, the lookup bundle, the threshold and the
 metrics.  Each finished stage leaves a marker, so a stopped run resumes where
-it stopped; the ``_LATEST`` pointer moves to a version only after every stage
-is written, so scoring never reads a half-written bundle and a failed run
+it stopped; the pointer to the latest version, one per incident export, moves
+only after every stage is written, so scoring never reads a half-written bundle and a failed run
 leaves the previous version in use.
 """
 
@@ -14,6 +14,7 @@ import hashlib
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -27,7 +28,7 @@ from roadpulse.operators import evaluation, training
 from roadpulse.operators.stats import exact_percentiles
 from roadpulse.operators.training import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
 from roadpulse.plans.history import IncidentPipeline
-from roadpulse.session import materialize, path_exists, read_marker, work_path, write_marker
+from roadpulse.session import materialize, read_marker, work_path, write_marker
 
 FEATURE_COLUMNS = [f"{c}_code" for c in CATEGORICAL_INPUTS] + NUMERIC_INPUTS
 CLOSURE_PARAMS = {"maxIter": 40, "maxDepth": 5, "stepSize": 0.1, "subsamplingRate": 0.8,
@@ -57,10 +58,10 @@ def _oof_history(p: IncidentPipeline) -> DataFrame:
 
 
 def _model_frame(p: IncidentPipeline) -> DataFrame:
-    """Training rows with out-of-fold rates, codes, split flag and clearance target."""
+    """Training rows with out-of-fold rates and hotspots, codes, split flag and clearance target."""
     def build():
         rows = _rows(p).select("id")
-        oof = _oof_history(p)
+        oof = training.out_of_fold_hotspots(_oof_history(p), p.feature_config)
         df = rows.join(oof, "id")
         df = training.encode_categoricals(df, _codes(p))
         df = df.join(training.stratified_split(_rows(p)).select("id", "is_test"), "id")
@@ -90,13 +91,18 @@ def models_root(spark: SparkSession) -> str:
     return work_path(spark, "models")
 
 
-def latest_version(spark: SparkSession) -> str | None:
-    v = read_marker(spark, models_root(spark) + "/_LATEST")
+def _latest_marker(spark: SparkSession, export_path: str) -> str:
+    return f"{models_root(spark)}/_latest/{hashlib.sha1(export_path.encode()).hexdigest()[:16]}"
+
+
+def latest_version(spark: SparkSession, export_path: str) -> str | None:
+    """The newest complete version trained on an export, whatever its contents were."""
+    v = read_marker(spark, _latest_marker(spark, export_path))
     return v.strip() if v else None
 
 
 def _stage_done(spark: SparkSession, version_dir: str, stage: str) -> bool:
-    return path_exists(spark, f"{version_dir}/{stage}/_DONE")
+    return bool(read_marker(spark, f"{version_dir}/{stage}/_DONE"))
 
 
 def _new_attempt(stage: str) -> str:
@@ -193,13 +199,13 @@ def train_and_publish(p: IncidentPipeline) -> tuple[str, dict, dict]:
     frame = _model_frame(p)
     closure = _fit_closure(p, frame, version_dir)
     clearance = _fit_clearance(p, frame, version_dir)
-    if not path_exists(spark, f"{version_dir}/bundle/_DONE"):
+    if not _stage_done(spark, version_dir, "bundle"):
         out = _new_attempt(f"{version_dir}/bundle")
         _codes(p).write.parquet(f"{out}/codes")
         p.lookups.write.parquet(f"{out}/lookups")
         _write_json(spark, f"{out}/threshold.json", {"threshold": closure.get("threshold")})
         _finish(spark, f"{version_dir}/bundle", out)
-    write_marker(spark, models_root(spark) + "/_LATEST", version)
+    write_marker(spark, _latest_marker(spark, p.export_path), version)
     return version, closure, clearance
 
 
@@ -219,12 +225,12 @@ class ModelBundle:
             t = json.loads(read_marker(spark, f"{bundle}/threshold.json") or "{}")
             if t.get("threshold") is not None:
                 self.threshold = float(t["threshold"])
-        except (ValueError, TypeError):
+        except (ValueError, TypeError, AttributeError, Py4JJavaError):  # damaged or unreadable
             self.threshold = 0.5
 
     @classmethod
-    def latest(cls, spark: SparkSession) -> "ModelBundle | None":
-        v = latest_version(spark)
+    def latest(cls, spark: SparkSession, export_path: str) -> "ModelBundle | None":
+        v = latest_version(spark, export_path)
         return cls(spark, v) if v else None
 
 
@@ -354,6 +360,6 @@ def ensure_bundle(spark: SparkSession, tables_dir: str) -> ModelBundle:
     """The bundle trained on this history build, training it when missing."""
     p = _pipe(spark, tables_dir)
     version = _params_key(p)
-    if not path_exists(spark, f"{models_root(spark)}/{version}/bundle/_DONE"):
+    if not _stage_done(spark, f"{models_root(spark)}/{version}", "bundle"):
         train_and_publish(p)
     return ModelBundle(spark, version)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.numeric import round_half_even
-from roadpulse.functions.text import ustrip
 from roadpulse.operators import events, feedback, neighbours, response
 from roadpulse.plans.history import IncidentPipeline
 from roadpulse.plans.similarity import candidate_index
@@ -18,7 +17,7 @@ from roadpulse.sources.tables import read_feedback_log, read_incoming_events, ta
 
 def _feedback_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     path = table_path(tables_dir, "feedback_log")
-    key = source_fingerprint(path)
+    key = source_fingerprint(spark, path)
 
     def build():
         accepted, _ = feedback.record_feedback(read_feedback_log(spark, path))
@@ -82,16 +81,16 @@ def validate_event_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolved_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(tables_dir, "incoming_events")
     return materialize(lambda: events.resolve_defaults(events.accepted_events(_incoming(spark, tables_dir))),
-                       spark, "resolved_events", source_fingerprint(path))
+                       spark, "resolved_events", source_fingerprint(spark, path))
 
 
 def resolve_event_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return resolved_events(spark, tables_dir)
+    return resolved_events(spark, tables_dir).select(*events.RESOLVED_COLUMNS)
 
 
 def enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = IncidentPipeline.for_tables(spark, tables_dir)
-    key = p.key + "-" + source_fingerprint(table_path(tables_dir, "incoming_events"))
+    key = p.key + "-" + source_fingerprint(spark, table_path(tables_dir, "incoming_events"))
     return materialize(lambda: events.enrich_events(resolved_events(spark, tables_dir), p.lookups),
                        spark, "enriched_events", key)
 
@@ -100,23 +99,17 @@ def incoming_event_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame
     return enriched_events(spark, tables_dir).select(*events.ENRICHED_COLUMNS)
 
 
-def event_neighbour_rows(spark: SparkSession, tables_dir: str, resolved: DataFrame | None = None,
-                         corridor: F.Column | None = None) -> DataFrame:
-    """Five most similar history incidents per event (request: its own cause and corridor)."""
+def event_neighbour_rows(spark: SparkSession, tables_dir: str, resolved: DataFrame) -> DataFrame:
+    """Five most similar history incidents per event (request: its own cause and sent corridor)."""
     p = IncidentPipeline.for_tables(spark, tables_dir)
-    ev = resolved if resolved is not None else resolved_events(spark, tables_dir)
-    if corridor is None:
-        raw = _incoming(spark, tables_dir).select("delivery_id", ustrip("corridor").alias("_sent"))
-        ev = ev.join(raw, "delivery_id", "left")
-        corridor = F.col("_sent")
-    req = neighbours.requests_frame(ev, "event_key", F.col("latitude"), F.col("longitude"),
-                                    F.col("event_cause"), corridor, F.lit(5))
+    req = neighbours.requests_frame(resolved, "event_key", F.col("latitude"), F.col("longitude"),
+                                    F.col("event_cause"), F.col("sent_corridor"), F.lit(5))
     res = neighbours.exact_top_k(candidate_index(p, bonus_classes=True), req)
     return res.select(F.col("q_id").alias("event_key"), "rank", "id", "distance_km", "score")
 
 
 def event_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return event_neighbour_rows(spark, tables_dir)
+    return event_neighbour_rows(spark, tables_dir, resolved_events(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- action cards

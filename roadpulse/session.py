@@ -11,7 +11,6 @@ the same session shares it.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -73,8 +72,8 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "roadpulse", *parts])
 
 
-def source_fingerprint(*paths: str) -> str:
-    """Stable short digest of input files (path, size, modification time).
+def source_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Stable short digest of input files (path, size, modification time) on any file system.
 
     Used to key materialised tables so a changed input is never served a stale
     derived table.
@@ -82,13 +81,14 @@ def source_fingerprint(*paths: str) -> str:
     h = hashlib.sha1()
     for p in paths:
         h.update(p.encode())
-        local = p[len("file:"):] if p.startswith("file:") else p
-        if os.path.exists(local):
-            for dirpath, _, files in os.walk(local) if os.path.isdir(local) else [("", [], [local])]:
-                for f in sorted(files):
-                    full = os.path.join(dirpath, f) if dirpath else f
-                    st = os.stat(full)
-                    h.update(f"{full}:{st.st_size}:{st.st_mtime_ns}".encode())
+        fs, jpath = _hadoop_fs(spark, p)
+        if not fs.exists(jpath):
+            continue
+        files, found = fs.listFiles(jpath, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+        h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
@@ -104,12 +104,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (used to flag a completed table version)."""
-    fs, jpath = _hadoop_fs(spark, path)
-    out = fs.create(jpath, True)
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small marker file in one step.
+
+    The text goes to a hidden file that is then renamed, so a stopped run
+    leaves either the old marker or the new one, never an empty one.
+    """
+    folder, name = path.rsplit("/", 1)
+    hidden = f"{folder}/.{name}.{uuid.uuid4().hex[:8]}"
+    fs, source = _hadoop_fs(spark, hidden)
+    out = fs.create(source, True)
     out.write(bytearray(text.encode()))
     out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = fs.makeQualified(hadoop.Path(path))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(target.toUri(), fs.getConf())
+    files.rename(fs.makeQualified(source), target, options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -129,10 +141,12 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names in a folder, hidden ones left out; none if it does not exist."""
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
+    names = (str(s.getPath().getName()) for s in fs.listStatus(jpath))
+    return sorted(n for n in names if not n.startswith("."))
 
 
 def materialize(df, spark: SparkSession, name: str, key: str) -> DataFrame:

@@ -1,7 +1,10 @@
 from pyspark.sql import functions as F
 
+from roadpulse.operators import training
 from roadpulse.plans import models, planning
+from roadpulse.plans.history import IncidentPipeline
 from roadpulse.plans.service import resolved_events
+from roadpulse.sources.tables import table_path
 
 
 def test_training_publishes_a_bundle_that_scores_reproducibly(spark, tiny):
@@ -14,7 +17,7 @@ def test_training_publishes_a_bundle_that_scores_reproducibly(spark, tiny):
     assert metrics[("closure", "train_rows")] + metrics[("closure", "test_rows")] == rows
     assert metrics[("clearance", "train_rows")] + metrics[("clearance", "test_rows")] == rows
     assert metrics[("closure", "roc_auc")] > 0.5
-    bundle = models.ModelBundle.latest(spark)
+    bundle = models.ModelBundle.latest(spark, table_path(tiny, "incidents"))
     events = resolved_events(spark, tiny)
     first = planning.score_resolved(bundle, events).select("event_key", "closure_probability",
                                                            "eta_hours")
@@ -30,3 +33,17 @@ def test_split_shares_per_class(spark, tiny):
         F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("t")).collect()
     for r in split:
         assert abs(r.t - 0.2 * r.n) <= max(1, 0.01 * r.n)
+
+
+def test_own_label_never_reaches_own_inputs(spark, tiny):
+    history = IncidentPipeline.for_tables(spark, tiny).history_full
+    one = history.orderBy("id").first()["id"]
+    flipped = history.withColumn("requires_road_closure",
+                                 F.col("requires_road_closure") != (F.col("id") == one))
+
+    def inputs(rows):
+        rated = training.out_of_fold_rates(training.assign_folds(rows))
+        return training.out_of_fold_hotspots(rated).filter(F.col("id") == one).select(
+            *training.MODEL_INPUTS).first()
+
+    assert inputs(history) == inputs(flipped)
