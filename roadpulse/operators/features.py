@@ -228,3 +228,14 @@ def hotspot_max_ref(history_raw: DataFrame) -> DataFrame:
     """One row: max raw hotspot if above 0, else 1.0."""
     return history_raw.agg(F.max("raw_hotspot").alias("m")).select(
         F.when(F.col("m") > 0, F.col("m")).otherwise(F.lit(1.0)).alias("value"))
+
+
+def compare_lookups(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every (feature, key) of two lookup bundles side by side, with the change in value."""
+    o, n = (df.select(F.col("feature").alias(f"{v}_feature"), F.col("key").alias(f"{v}_key"),
+                      F.col("n").alias(f"{v}_n"), F.col("value").alias(f"{v}_value"))
+            for v, df in (("old", old), ("new", new)))
+    same = (F.col("old_feature") == F.col("new_feature")) & F.col("old_key").eqNullSafe(F.col("new_key"))
+    return o.join(n, same, "full").select(
+        F.coalesce("old_feature", "new_feature").alias("feature"), F.coalesce("old_key", "new_key").alias("key"),
+        "old_n", "new_n", "old_value", "new_value", (F.col("new_value") - F.col("old_value")).alias("value_change"))

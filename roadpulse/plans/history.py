@@ -77,7 +77,7 @@ def hotspot_row(history: DataFrame) -> DataFrame:
 class IncidentPipeline:
     """Shared build of the incident tables for one export.
 
-    ``modified_before`` (a UTC time) leaves out rows modified later or at no
+    ``modified_before`` (a time with its zone) leaves out rows modified later or at no
     known time: the build as it was then.
     """
 
@@ -104,7 +104,7 @@ class IncidentPipeline:
         rows = read_incident_export(self.spark, self.export_path, self.fmt)
         if self.modified_before is None:
             return rows
-        return rows.filter(parse_utc("modified_datetime") < parse_utc(F.lit(self.modified_before)))
+        return rows.filter(parse_utc("modified_datetime") < F.lit(self.modified_before).cast("timestamp"))
 
     @cached_property
     def priority_fill(self) -> DataFrame:

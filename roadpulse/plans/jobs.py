@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import approx, cleaning, reports, spatial, timeseries, versions
+from roadpulse.operators import approx, cleaning, features, forecast, reports, spatial, timeseries, versions
 from roadpulse.plans.history import IncidentPipeline
-from roadpulse.session import new_run_dir
+from roadpulse.session import materialize, new_run_dir
 
 
 def pipeline(spark: SparkSession, tables_dir: str) -> IncidentPipeline:
@@ -229,3 +229,23 @@ def incident_spatial_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     pts = _history(spark, tables_dir).filter(F.col("coords_valid"))
     return spatial.density_clusters(pts, eps_km=0.2, min_pts=10)
 
+
+# ---------------------------------------------------------------- change over time
+
+def lookup_bundle_drift(spark: SparkSession, tables_dir: str,
+                        before: str = "2025-07-01T00:00:00Z") -> DataFrame:
+    """How far each key's closure rate or share has moved since ``before``.
+
+    Both lookup bundles are published tables; the older one is fitted on the
+    rows modified before that time.
+    """
+    older = IncidentPipeline.for_tables(spark, tables_dir, modified_before=before)
+    return features.compare_lookups(older.lookups, pipeline(spark, tables_dir).lookups)
+
+
+def station_incident_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected incidents per police station and day: four weeks to come, and the last four as a test."""
+    p = pipeline(spark, tables_dir)
+    daily = materialize(lambda: forecast.daily_counts(p.history_full, "police_station"), spark,
+                        "station_daily_counts", p.key)
+    return forecast.forecast_daily_counts(daily, "police_station")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.numeric import round_half_even
 from roadpulse.operators import evaluation, training
+from roadpulse.operators.feedback import calibration_bins
 from roadpulse.operators.stats import exact_percentiles
 from roadpulse.operators.training import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
 from roadpulse.plans.history import IncidentPipeline
@@ -337,6 +338,15 @@ def train_closure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         "threshold double, train_rows bigint, test_rows bigint")
 
 
+def closure_model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted against observed closure rate per probability bin, on incidents held out from training."""
+    version, _, _ = train_and_publish(_pipe(spark, tables_dir))
+    saved = _done_folder(spark, f"{models_root(spark)}/{version}/closure")
+    scores = spark.read.parquet(f"{saved}/test_scores").select(
+        F.col("score").alias("predicted_closure_probability"), F.col("label").alias("actual_required_closure"))
+    return calibration_bins(scores).withColumnRenamed("entries", "rows")
+
+
 def train_clearance_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _pipe(spark, tables_dir)
     _, _, clearance = train_and_publish(p)

@@ -29,7 +29,7 @@ def test_settings_are_part_of_the_key(spark, tiny):
     plain = IncidentPipeline.for_tables(spark, tiny)
     assert plain.key == IncidentPipeline.for_tables(spark, tiny).key
     other = IncidentPipeline.for_tables(spark, tiny, cleaning_config=CleaningConfig(default_priority="Medium"))
-    earlier = IncidentPipeline.for_tables(spark, tiny, modified_before="2025-07-01 00:00:00+00")
+    earlier = IncidentPipeline.for_tables(spark, tiny, modified_before="2025-07-01T00:00:00Z")
     assert len({plain.key, other.key, earlier.key}) == 3
 
 
