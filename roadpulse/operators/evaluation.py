@@ -7,7 +7,7 @@ the scored rows nor the distinct scores pass through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.numeric import round_half_even
@@ -122,6 +122,11 @@ def classification_report(scored: DataFrame, threshold: F.Column, score_col: str
         rows.cast("bigint").alias("rows"))
 
 
+def rmse(predicted: Column, target: Column) -> Column:
+    """Root mean squared error (4 dp), an aggregate."""
+    return round_half_even(F.sqrt(F.avg((predicted - target) ** 2)), 4)
+
+
 def regression_hours_report(df: DataFrame, pred_col: str, target_col: str) -> DataFrame:
     """mae, median_ae, median_true_hours (4 dp) and rows, in hours after expm1."""
     hours = df.select(F.expm1(F.col(target_col)).alias("y"), F.expm1(F.col(pred_col)).alias("yhat"))

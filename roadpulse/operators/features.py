@@ -154,31 +154,28 @@ def global_rate(base: DataFrame, label_col: str = "requires_road_closure") -> Da
     ).withColumn("value", F.try_divide("positives", "n"))
 
 
-def lookup_values(counts: DataFrame, g: Column, config: FeatureConfig = DEFAULT_FEATURES
+def key_totals(base: DataFrame) -> DataFrame:
+    """One row: a map from each key column to its number of rows with a key."""
+    return base.agg(F.create_map(*[x for k in KEY_COLUMNS for x in (F.lit(k), F.count(k))]).alias("totals"))
+
+
+def lookup_values(counts: DataFrame, totals: Column, g: Column, config: FeatureConfig = DEFAULT_FEATURES
                   ) -> DataFrame:
     """Frequency and smoothed-rate rows (feature, key, n, positives, value).
 
-    ``g`` is the global closure rate (a scalar column).  The frequency
-    denominator is the number of rows with a non-null key, summed per key
-    column from the counts themselves (a small aggregate).
+    ``totals`` maps each key column to its number of rows with a key, and ``g``
+    is the global closure rate (both scalar columns).  Every count row yields
+    the rows of all features of its key column, so ``counts`` is read once.
     """
-    totals = counts.groupBy("key_column").agg(F.sum("n").alias("total"))
-    with_tot = counts.join(F.broadcast(totals), "key_column")
-    feat_map = F.create_map(*[x for f, k in FREQUENCY_FEATURES.items() for x in (F.lit(k), F.lit(f))])
-    freq_rows = with_tot.select(
-        F.element_at(feat_map, F.col("key_column")).alias("feature"),
-        "key", "n", F.lit(None).cast("bigint").alias("positives"),
-        (F.col("n") / F.col("total")).alias("value"))
-    rate_rows = []
-    for feature, key_col in RATE_FEATURES.items():
-        rate_rows.append(counts.filter(F.col("key_column") == key_col).select(
-            F.lit(feature).alias("feature"), "key", "n", "positives",
-            ((F.col("positives") + F.lit(config.smoothing) * g)
-             / (F.col("n") + F.lit(config.smoothing))).alias("value")))
-    out = freq_rows
-    for r in rate_rows:
-        out = out.unionByName(r)
-    return out
+    features = {**FREQUENCY_FEATURES, **RATE_FEATURES}
+    of_key = F.create_map(*[x for k in KEY_COLUMNS for x in (
+        F.lit(k), F.array(*[F.lit(f) for f, key in features.items() if key == k]))])
+    rows = counts.select(F.explode(of_key[F.col("key_column")]).alias("feature"), "key_column", "key", "n",
+                         "positives")
+    is_rate = F.col("feature").isin(*RATE_FEATURES)
+    rate = (F.col("positives") + F.lit(config.smoothing) * g) / (F.col("n") + F.lit(config.smoothing))
+    return rows.select("feature", "key", "n", F.when(is_rate, F.col("positives")).alias("positives"),
+                       F.when(is_rate, rate).otherwise(F.col("n") / totals[F.col("key_column")]).alias("value"))
 
 
 def apply_lookups(df: DataFrame, lookups: DataFrame, missing_rate: Column | None,
@@ -187,16 +184,16 @@ def apply_lookups(df: DataFrame, lookups: DataFrame, missing_rate: Column | None
     """Attach lookup values as columns by exact key match.
 
     ``missing_rate``/``missing_freq`` fill keys absent from the lookups (and
-    null keys).  ``lookups`` must be a materialised table; it is checked once
-    for size and then broadcast, so every join runs map-side.
+    null keys).  ``lookups`` must be a materialised table; its rows are counted
+    per feature, and each feature small enough is broadcast.
     """
     features = features or {**FREQUENCY_FEATURES, **RATE_FEATURES}
     lk = lookups.filter(F.col("key").isNotNull()).select("feature", "key", "value")
-    small = lk.count() <= BROADCAST_ROW_LIMIT
+    sizes = {r["feature"]: r["count"] for r in lk.groupBy("feature").count().collect()}
     for feature, key_col in features.items():
         part = lk.filter(F.col("feature") == feature).select(
             F.col("key").alias(f"_k_{feature}"), F.col("value").alias(f"_v_{feature}"))
-        if small:
+        if sizes.get(feature, 0) <= BROADCAST_ROW_LIMIT:
             part = F.broadcast(part)
         df = df.join(part, df[key_col].cast("string") == part[f"_k_{feature}"], "left")
         fill = missing_rate if feature in RATE_FEATURES else missing_freq

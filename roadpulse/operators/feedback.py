@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.text import ustrip
 from roadpulse.functions.timeparse import parse_utc, utc_date, utc_weekday
 from roadpulse.operators.stats import ordered_positions
+from roadpulse.sources.tables import FEEDBACK_LOG_SCHEMA
 
 REQUIRED_FIELDS = ["incident_id", "predicted_closure_probability", "actual_required_closure"]
 FEEDBACK_COLUMNS = ["log_offset", "feedback_id", "recorded_at", "incident_id",
@@ -35,6 +36,29 @@ def split_feedback(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def stamp_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New log lines for feedback payloads, and the rejected payloads with their missing fields.
+
+    ``payloads`` holds a number ``log_offset`` and a JSON object ``payload``.  An
+    accepted one becomes one line ``value`` with all its keys as sent, its number,
+    and a new id and the current time unless it brings its own.  Text that is no
+    JSON object lacks every required field.
+    """
+    entry = F.from_json("payload", FEEDBACK_LOG_SCHEMA)
+    tagged = payloads.withColumn("_entry", entry).select("log_offset", "payload", F.filter(F.array(*[
+        F.when(F.col(f"_entry.{f}").isNull(), F.lit(f)) for f in REQUIRED_FIELDS]), lambda x: x.isNotNull()).alias("missing"))
+    sent = F.from_json("payload", "map<string,string>")
+    now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    defaults = [F.when(~F.map_contains_key(sent, name), F.concat(F.lit(f'"{name}":"'), value, F.lit('"')))
+                for name, value in (("feedback_id", F.uuid()), ("recorded_at", now))]
+    # Line breaks in JSON stand between values only; inside texts they are escaped.
+    inner = F.regexp_replace(F.regexp_extract("payload", r"(?s)^\s*\{(.*)\}\s*$", 1), r"[\r\n]+", " ")
+    number = F.concat(F.lit('"log_offset":'), F.col("log_offset").cast("string"))
+    line = F.concat(F.lit("{"), F.concat_ws(",", *defaults, inner, number), F.lit("}"))
+    return (tagged.filter(F.size("missing") == 0).select(line.alias("value")),
+            tagged.filter(F.size("missing") > 0))
+
+
 def collapse_repeats(entries: DataFrame) -> DataFrame:
     """Entries equal in every column but the offset become one, at the smallest offset."""
     payload = [c for c in entries.columns if c != "log_offset"]

@@ -1,17 +1,18 @@
 """Exact group percentiles without holding a group in one task.
 
 ``F.percentile`` gathers every value of a group into one aggregation buffer,
-so one hot group (or a global median) lands whole in one task.  Here the rows
-are range-partitioned and sorted by (group, value) instead, so a hot group is
-spread over many partitions; each row's position inside its group comes from
-per-partition counts (a small table) plus its index inside its partition.
-The rows at the two positions around ``(n - 1) * p`` are then picked with an
-equi-join and interpolated linearly.
+so one hot group (or a global median) lands whole in one task.  Here equal
+values are counted first, which leaves one row for a value however often it
+occurs.  Those rows are range-partitioned by (group, value), so a hot group is
+spread over many partitions; the positions that a value takes inside its group
+come from running counts inside its partition plus the counts of the earlier
+partitions (a small table).  A percentile lies between the values at the two
+positions around ``(n - 1) * p``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.session import work_root
@@ -28,35 +29,39 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     Linear interpolation between the values at floor and ceil of (n-1)*p,
     which gives the mean of the two middle values for an even-count median.
     """
-    spark = df.sparkSession
-    work_root(spark)
+    work_root(df.sparkSession)
     g = list(group_cols)
-    rows = df.select(*g, F.col(value_col).cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull())
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (rows.repartitionByRange(nparts, *g, "_v").sortWithinPartitions(*g, "_v")
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))))
-    ordered = ordered.checkpoint(eager=True)
-    stats = ordered.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_c"),
-                                           F.min("_idx").alias("_first"))
-    w = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_offset", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-    totals = stats.groupBy(*g).agg(F.sum("_c").alias("n"))
-    positioned = ordered.join(stats.select("_pid", *g, "_offset", "_first"), ["_pid", *g]) \
-        .select(*g, "_v", (F.col("_offset") + F.col("_idx") - F.col("_first")).alias("_pos"))
-    targets = totals.select(*g, "n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_name"), F.lit(float(p)).alias("_p")) for name, p in
-        probs.items()])).alias("t")).select(*g, "n", "t._name", "t._p")
-    targets = targets.withColumn("_h", (F.col("n") - 1) * F.col("_p")).withColumns({
-        "_lo": F.floor("_h").cast("bigint"), "_hi": F.ceil("_h").cast("bigint")})
-    ends = targets.select(*g, "n", "_name", "_h", "_lo",
-                          F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"))
-    picked = ends.join(positioned, [*g, "_pos"]).groupBy(*g, "n", "_name", "_h", "_lo").agg(
-        F.min("_v").alias("_vlo"), F.max("_v").alias("_vhi"))
-    value = F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
-    out = picked.groupBy(*g, "n").pivot("_name", list(probs.keys())).agg(F.first(value))
-    return out.withColumn("n", F.col("n").cast("bigint"))
+    ordered = value_counts(df, g, value_col, partitions).checkpoint(eager=True)
+    parts = ordered.groupBy("_pid", *g).agg(F.sum("_c").alias("_in_part"))
+    group = Window.partitionBy(*g)
+    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumns({"_offset": F.coalesce(F.sum("_in_part").over(earlier), F.lit(0)),
+                               "n": F.sum("_in_part").over(group)})
+    so_far = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ordered.withColumn("_upto", F.sum("_c").over(so_far)).join(parts, ["_pid", *g])
+    end = F.col("_offset") + F.col("_upto")
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position < end) & (position >= end - F.col("_c")), F.col("_v")))
+
+    def exact_position(p: float) -> Column:
+        return (F.col("n") - 1) * F.lit(float(p))
+
+    ends = placed.groupBy(*g, "n").agg(*[
+        value_at(cut(exact_position(p))).alias(f"_{side}_{name}")
+        for name, p in probs.items() for side, cut in (("lo", F.floor), ("hi", F.ceil))])
+    return ends.select(*g, F.col("n").cast("bigint").alias("n"), *[
+        (F.col(f"_lo_{name}") + (exact_position(p) - F.floor(exact_position(p)))
+         * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name) for name, p in probs.items()])
+
+
+def value_counts(df: DataFrame, group_cols: list[str], value_col: str, partitions: int | None = None
+                 ) -> DataFrame:
+    """Distinct non-null values ``_v`` per group with their counts ``_c``, dealt by range into parts ``_pid``."""
+    nparts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(
+        F.col("_v").isNotNull()).groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return counts.repartitionByRange(nparts, *group_cols, "_v").withColumn("_pid", F.spark_partition_id())
 
 
 def ordered_positions(df: DataFrame, order_cols: list, name: str = "position",

@@ -60,8 +60,7 @@ def fit_lookups(base: DataFrame, config: features.FeatureConfig = features.DEFAU
     """Lookup bundle without the hotspot reference row."""
     glob = features.global_rate(base)
     g = glob.select("value").scalar()
-    counts = features.keyed_counts(base)
-    values = features.lookup_values(counts, g, config)
+    values = features.lookup_values(features.keyed_counts(base), features.key_totals(base).scalar(), g, config)
     glob_row = glob.select(F.lit("global_closure_rate").alias("feature"),
                            F.lit(None).cast("string").alias("key"), "n", "positives", "value")
     return values.unionByName(glob_row)
@@ -127,6 +126,11 @@ class IncidentPipeline:
         return materialize(lambda: versions.reduce_current(self.versions), self.spark,
                            "incident_current_state", self.key)
 
+    @cached_property
+    def health(self) -> DataFrame:
+        return materialize(lambda: cleaning.cleaning_health(self.raw, self.cleaned, self.current), self.spark,
+                           "cleaning_health", self.key)
+
     @cached_property
     def base(self) -> DataFrame:
         return materialize(lambda: keyed_base(self.current, self.feature_config), self.spark,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import approx, cleaning, features, forecast, reports, spatial, timeseries, versions
 from roadpulse.plans.history import IncidentPipeline
 from roadpulse.session import materialize, new_run_dir
+from roadpulse.sources.tables import read_csv, write_csv
 
 
 def pipeline(spark: SparkSession, tables_dir: str) -> IncidentPipeline:
@@ -23,8 +24,18 @@ def pipeline(spark: SparkSession, tables_dir: str) -> IncidentPipeline:
 # ---------------------------------------------------------------- cleaning
 
 def clean_incident_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned incident table (written), one row per raw row."""
-    return pipeline(spark, tables_dir).cleaned
+    """Cleaned incident table, one row per raw row, written with a report of its health counts."""
+    p = pipeline(spark, tables_dir)
+    p.health
+    return p.cleaned
+
+
+def clean_csv_export(spark: SparkSession, export: str) -> DataFrame:
+    """Clean an export of CSV files and write the result as CSV; returns what those files hold."""
+    cleaned = IncidentPipeline(spark, export, fmt="csv").cleaned
+    out = new_run_dir(spark, "cleaned_csv")
+    write_csv(cleaned, out)
+    return read_csv(spark, out, cleaned.schema)
 
 
 def clearance_time_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,8 +47,7 @@ def priority_mode_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_health_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = pipeline(spark, tables_dir)
-    return cleaning.cleaning_health(p.raw, p.cleaned, p.current)
+    return pipeline(spark, tables_dir).health
 
 
 def quarantine_invalid_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from roadpulse.functions.numeric import round_half_even
 from roadpulse.operators import evaluation, training
 from roadpulse.operators.feedback import calibration_bins
-from roadpulse.operators.stats import exact_percentiles
 from roadpulse.operators.training import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
 from roadpulse.plans.history import IncidentPipeline
 from roadpulse.session import materialize, read_marker, work_path, write_marker
@@ -34,10 +33,11 @@ from roadpulse.session import materialize, read_marker, work_path, write_marker
 FEATURE_COLUMNS = [f"{c}_code" for c in CATEGORICAL_INPUTS] + NUMERIC_INPUTS
 CLOSURE_PARAMS = {"maxIter": 40, "maxDepth": 5, "stepSize": 0.1, "subsamplingRate": 0.8,
                   "maxBins": 64}
-# Absolute loss fits the conditional median of the log target, whose expm1 is
-# the median in hours: the estimate that minimises absolute error in hours.
-CLEARANCE_PARAMS = {"maxIter": 40, "maxDepth": 5, "stepSize": 0.1, "subsamplingRate": 0.8,
-                    "maxBins": 64, "lossType": "absolute"}
+# Squared loss estimates the mean of the log target; its median is the imputed value nearly everywhere.
+# Few inputs tell much about it, so the trees are shallow with large leaves; deeper ones did worse than the
+# plain mean on incidents held out from training.
+CLEARANCE_PARAMS = {"maxIter": 30, "maxDepth": 2, "minInstancesPerNode": 100, "stepSize": 0.05,
+                    "subsamplingRate": 0.8, "maxBins": 64}
 MODEL_SEED = 42
 
 
@@ -173,15 +173,12 @@ def _fit_clearance(p: IncidentPipeline, frame: DataFrame, version_dir: str) -> d
             "prediction", "log_hours_to_clear").write.parquet(f"{out}/test_predictions")
         test = spark.read.parquet(f"{out}/test_predictions")
         rep = evaluation.regression_hours_report(test, "prediction", "log_hours_to_clear").first()
-        median_target = exact_percentiles(train.withColumn("_g", F.lit(0)), ["_g"],
-                                          "log_hours_to_clear", {"m": 0.5}).select("m").first()[0]
-        base = evaluation.regression_hours_report(
-            test.withColumn("baseline", F.lit(median_target)), "baseline", "log_hours_to_clear"
-        ).first()
-        metrics = {"mae": rep["mae"], "median_ae": rep["median_ae"],
-                   "median_true_hours": rep["median_true_hours"],
-                   "train_rows": train.count(), "test_rows": test.count()}
-        _write_json(spark, f"{out}/baseline.json", {"median_target_mae": base["mae"]})
+        mean_target = train.agg(F.avg("log_hours_to_clear")).first()[0]
+        log_errors = test.select(
+            evaluation.rmse(F.col("prediction"), F.col("log_hours_to_clear")).alias("rmse_log"),
+            evaluation.rmse(F.lit(mean_target), F.col("log_hours_to_clear")).alias("baseline_rmse_log")).first()
+        metrics = {**rep.asDict(), **log_errors.asDict(), "train_rows": train.count(), "test_rows": rep["rows"]}
+        del metrics["rows"]
         _write_json(spark, f"{out}/metrics.json", metrics)
         _finish(spark, stage, out)
     return json.loads(read_marker(spark, f"{_done_folder(spark, stage)}/metrics.json"))
@@ -351,10 +348,10 @@ def train_clearance_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _pipe(spark, tables_dir)
     _, _, clearance = train_and_publish(p)
     return spark.createDataFrame(
-        [tuple(clearance.get(k) for k in ["mae", "median_ae", "median_true_hours", "train_rows",
-                                           "test_rows"])],
-        "mae double, median_ae double, median_true_hours double, train_rows bigint, "
-        "test_rows bigint")
+        [tuple(clearance.get(k) for k in ["mae", "median_ae", "median_true_hours", "rmse_log",
+                                           "baseline_rmse_log", "train_rows", "test_rows"])],
+        "mae double, median_ae double, median_true_hours double, rmse_log double, "
+        "baseline_rmse_log double, train_rows bigint, test_rows bigint")
 
 
 def train_and_publish_models(spark: SparkSession, tables_dir: str) -> DataFrame:

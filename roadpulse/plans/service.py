@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.numeric import round_half_even
+from roadpulse.functions.timeparse import parse_utc
 from roadpulse.operators import events, feedback, neighbours, response
 from roadpulse.plans.history import IncidentPipeline
 from roadpulse.plans.similarity import candidate_index
 from roadpulse.session import materialize, new_run_dir, source_fingerprint
-from roadpulse.sources.tables import read_feedback_log, read_incoming_events, table_path
+from roadpulse.sources.tables import parse_feedback, read_feedback_log, read_incoming_events, table_path
 
 
 # ---------------------------------------------------------------- feedback
@@ -37,6 +40,25 @@ def record_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted
 
 
+def accept_feedback_payloads(payloads: DataFrame, log: str) -> DataFrame:
+    """Append new feedback payloads to a log of JSON lines; returns the new entries as the log holds them.
+
+    Each call adds a folder of its own below ``log``, so earlier entries are never
+    touched and a stopped call leaves none behind.  Rejected payloads are written
+    to the work area with the names of their missing fields.
+    """
+    spark = payloads.sparkSession
+    accepted, rejected = feedback.stamp_payloads(payloads)
+    batch = f"{log.rstrip('/')}/batch-{uuid.uuid4().hex}"
+    accepted.write.text(batch)
+    rejected.write.parquet(new_run_dir(spark, "rejected_feedback"))
+    keys = F.array_sort(F.map_keys("extras"))
+    return parse_feedback(spark.read.text(batch)).select(
+        "log_offset", "feedback_id", parse_utc("recorded_at").alias("recorded_at"), "incident_id",
+        "predicted_closure_probability", "actual_required_closure", "predicted_eta_hours", "actual_clearance_hours",
+        keys.alias("extra_keys"), F.transform(keys, lambda k: F.col("extras")[k]).alias("extra_values"))
+
+
 def learning_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feedback.learning_log(record_feedback(spark, tables_dir))
 

@@ -8,7 +8,7 @@ the coordinates are converted with ``try_cast``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,18 +88,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Quotes are doubled, and white space and line breaks inside values stay as they are.
+_CSV = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def read_incident_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a raw incident export (Parquet or headered CSV) with the explicit schema."""
+    """Read a raw incident export: Parquet, or CSV files with a header row.
+
+    CSV columns are found by name, in any order; one that is missing is null.
+    An empty field is null.  Files whose headers differ are refused.
+    """
     if fmt == "csv":
-        text_schema = T.StructType(
-            [T.StructField(f.name, T.StringType()) for f in INCIDENT_EXPORT_SCHEMA.fields])
-        raw = (spark.read.schema(text_schema)
-               .option("header", True).option("multiLine", True).option("escape", '"')
-               .csv(path))
-        return raw.withColumns({
-            "latitude": F.expr("try_cast(latitude AS DOUBLE)"),
-            "longitude": F.expr("try_cast(longitude AS DOUBLE)"),
-        })
+        found = spark.read.options(**_CSV, multiLine=True, enforceSchema=False).csv(path)
+        names = set(found.columns)
+        texts = {f.name: F.nullif(f"`{f.name}`", F.lit("")) if f.name in names else F.lit(None).cast("string")
+                 for f in INCIDENT_EXPORT_SCHEMA.fields}
+        return found.select(*[texts[f.name].try_cast(f.dataType).alias(f.name)
+                              for f in INCIDENT_EXPORT_SCHEMA.fields])
     return spark.read.schema(INCIDENT_EXPORT_SCHEMA).parquet(path)
 
 
@@ -110,10 +116,29 @@ def read_incoming_events(spark: SparkSession, path: str) -> DataFrame:
 def read_feedback_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the feedback log; unknown payload keys stay as JSON text in extra_json."""
     if fmt == "json":
-        return spark.read.schema(FEEDBACK_LOG_SCHEMA).json(path)
+        return parse_feedback(spark.read.text(path)).drop("extras")
     return spark.read.schema(FEEDBACK_LOG_SCHEMA).parquet(path)
 
 
+def parse_feedback(lines: DataFrame) -> DataFrame:
+    """Feedback entries from JSON texts in column ``value``.
+
+    Unknown keys are kept twice: as JSON text in extra_json, and in the map
+    ``extras`` from key to value (texts without quotes, all else as JSON).
+    A text that is no JSON object gives a row of nulls.
+    """
+    known = FEEDBACK_LOG_SCHEMA.names
+
+    def unknown(value_type: str) -> Column:
+        return F.map_filter(F.from_json("value", f"map<string,{value_type}>"), lambda k, _: ~k.isin(known))
+
+    rows = lines.select(F.from_json("value", FEEDBACK_LOG_SCHEMA).alias("entry"), unknown("variant").alias("typed"),
+                        F.transform_values(unknown("string"), lambda _, v: F.coalesce(v, F.lit("null"))).alias("extras"))
+    extra_json = F.coalesce("entry.extra_json", F.when(F.size("typed") > 0, F.to_json("typed")))
+    return rows.select(*[F.col(f"entry.{c}") for c in known if c != "extra_json"], extra_json.alias("extra_json"),
+                       "extras")
+
+
 def read_similarity_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SIMILARITY_REQUEST_SCHEMA).parquet(path)
 
@@ -123,5 +148,15 @@ def read_replan_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as headered CSV (timestamps in ISO form)."""
-    df.write.option("header", True).csv(path)
+    """Write a table as CSV files with a header row, from which :func:`read_csv` restores every value.
+
+    Only empty texts come back as null.
+    """
+    df.write.options(**_CSV, quoteAll=True, emptyValue="").csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read what :func:`write_csv` wrote from a table of this schema."""
+    rows = spark.read.schema(schema).options(**_CSV, multiLine=True).csv(path)
+    return rows.withColumns({f.name: F.nullif(F.col(f.name), F.lit("")) for f in schema.fields
+                             if isinstance(f.dataType, T.StringType)})

@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from roadpulse.operators.features import FREQUENCY_FEATURES, RATE_FEATURES
-from roadpulse.plans.history import IncidentPipeline
+from roadpulse.plans.history import IncidentPipeline, fit_lookups
 
 
 def test_frequencies_sum_to_one(spark, tiny):
@@ -51,3 +51,9 @@ def test_lookups_global_rows(spark, tiny):
     lk = {r.feature: r for r in p.lookups.filter(F.col("key").isNull()).collect()}
     assert set(lk) == {"global_closure_rate", "hotspot_max_ref"}
     assert lk["global_closure_rate"].n == p.history.count()
+
+
+def test_lookup_fit_unpivots_the_history_once(spark, tiny):
+    base = IncidentPipeline.for_tables(spark, tiny).base
+    plan = fit_lookups(base)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 2  # the history by key column, and the counts by feature

@@ -47,3 +47,9 @@ def test_own_label_never_reaches_own_inputs(spark, tiny):
             *training.MODEL_INPUTS).first()
 
     assert inputs(history) == inputs(flipped)
+
+
+def test_clearance_model_is_no_worse_than_the_mean(spark, tiny):
+    """With 700 training rows there is little to learn; what is learned must do no harm."""
+    r = models.train_clearance_model(spark, tiny).first()
+    assert r.rmse_log < 1.02 * r.baseline_rmse_log and r.train_rows > r.test_rows > 0

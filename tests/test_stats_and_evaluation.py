@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from roadpulse.operators import evaluation
-from roadpulse.operators.stats import exact_percentiles, ordered_positions, running_totals
+from roadpulse.operators.stats import exact_percentiles, ordered_positions, running_totals, value_counts
 
 
 def test_exact_percentiles_with_hot_group(spark):
@@ -59,3 +59,13 @@ def test_ranking_metrics_and_sweep(spark):
     top = max(r.f1 for r in sweep.values())
     assert len(best) == 1 and best[0].f1 == top
     assert best[0].threshold == min(r.threshold for r in sweep.values() if r.f1 == top)
+
+
+def test_a_value_of_most_rows_fills_no_partition(spark):
+    """Six of ten rows hold the same value; they are counted before they are dealt out."""
+    df = spark.createDataFrame([("g", 0.82 if i % 10 < 6 else float(i)) for i in range(2000)], "g string, v double")
+    parts = value_counts(df, ["g"], "v", partitions=8)
+    assert parts.agg(F.sum("_c")).first()[0] == 2000
+    assert max(r["count"] for r in parts.groupBy("_pid").count().collect()) < 300
+    got = exact_percentiles(df, ["g"], "v", {"m": 0.5, "top": 1.0}).first()
+    assert (got.n, got.m, got.top) == (2000, 0.82, 1999.0)
