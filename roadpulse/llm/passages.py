@@ -5,8 +5,8 @@ Neighbouring edges mostly share their minimizer (the smallest hash of the
 shorter word runs in them), so a document's path through the graph is cut into
 stretches of equal minimizer.  Equal edges have equal minimizers: a stretch is
 shuffled by it as one record and meets all its repeats in one bucket.  There,
-edges that an earlier document or place holds are found and compacted to
-repeated paths without branches.  Joined by document, the paths of all buckets
+edges that an earlier document or place holds are found by their full 64-bit
+hashes and compacted to repeated paths without branches.  Joined by document, the paths of all buckets
 grow together to the repeated passages, given by source coordinates.
 
 A task first drops stretches that repeat within its own input, so even a
@@ -28,7 +28,7 @@ SPAN, SEED = 20, 8
 
 
 def _stretches(part: pa.RecordBatch, span: int, seed: int) -> pa.RecordBatch:
-    """Stretches of a chunk's windows: document, first word, minimizer and 32-bit hashes of the windows."""
+    """Stretches of a chunk's windows: document, first word, minimizer and hashes of the windows."""
     data, offsets = text_bytes(part.column("text"))
     starts, ends, of_row = word_spans(data, offsets)
     words = RangeHash(word_hashes(data, starts, ends))
@@ -58,7 +58,7 @@ def _stretches(part: pa.RecordBatch, span: int, seed: int) -> pa.RecordBatch:
         pa.array(doc), pa.array(copy), pa.array(place), pa.array(counts.astype(np.int32)),
         pa.array(keys[first]),
         pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sent)), pa.int32()),
-                                 pa.array((edges[inside][kept] >> np.uint64(32)).astype(np.uint32))),
+                                 pa.array(edges[inside][kept])),
     ], ["_doc", "_copy", "start", "count", "key", "edges"])
 
 

@@ -74,6 +74,14 @@ def test_substrings_match_brute_force(spark, partitions):
     assert found == substrings_by_brute_force(rows, 50)
 
 
+def test_different_passages_around_one_phrase_stay(spark):
+    # Made up so that the hashes of both texts agree in their upper 32 bits.
+    phrase = "all rights to this text are with its author and every copy of it needs leave in writing number"
+    rows = [(1, f"{phrase} 100817", ""), (2, f"{phrase} 146743", "")]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(2, "doc_id")
+    assert {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()} == {r[0]: r[1] for r in rows}
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_substrings])
 def test_null_ids_repeated_rows_and_empty_tables(spark, remove):
     text = " ".join(f"word{i}" for i in range(30))
