@@ -49,7 +49,7 @@ def _stretches(part: pa.RecordBatch, span: int, seed: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([
         pa.array(doc), pa.array(copy), pa.array((first - offsets[row]).astype(np.int32)),
         pa.array((last + 1 - first).astype(np.int32)), pa.array(keys[first]),
-        pa.array(np.where(settled, 0, (stretch >> np.uint64(32)) | np.uint64(1)).astype(np.uint32)),
+        pa.array(np.where(settled, np.uint64(0), np.maximum(stretch, np.uint64(1)))),
     ], ["_doc", "_copy", "start", "count", "key", "stretch"])
 
 

@@ -82,6 +82,15 @@ def test_different_passages_around_one_phrase_stay(spark):
     assert {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()} == {r[0]: r[1] for r in rows}
 
 
+def test_different_strings_around_one_phrase_stay(spark):
+    # Made up so that the hashes of both texts agree in their upper 32 bits but for the lowest of these.
+    phrase = "All right reserved, also for copies, Number"
+    rows = [(1, f"{phrase} 000818", ""), (2, f"{phrase} 001843", "")]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(2, "doc_id")
+    assert {r["doc_id"]: r["kept"].decode() for r in remove_repeated_substrings(docs).collect()} == {
+        r[0]: r[1] for r in rows}
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_substrings])
 def test_null_ids_repeated_rows_and_empty_tables(spark, remove):
     text = " ".join(f"word{i}" for i in range(30))
