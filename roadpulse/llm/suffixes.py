@@ -10,13 +10,16 @@ First, the stretches of text around sampled positions are ranked: documents
 whose whole stretch stands in an earlier one are settled without looking at
 single suffixes.  Only where stretches begin alike and then differ, at the ends
 of repeated strings, are the suffixes themselves sent to the bucket of their
-sampled position and sorted there.
+sampled position and sorted there.  Around a sample that very many stretches
+share, only equal strings need to meet: these are sent one by one, by their own
+hash, and once per document at most from each chunk of texts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,8 @@ from roadpulse.llm.textarrays import byte_hash, chunks, covered, ranges, sliding
 from roadpulse.session import new_run_dir
 
 SPAN, SEED = 50, 18
-TIES = spans.RANGES + ", key long"
+MANY = 1000  # tied stretches of one sample from which their strings are sent one by one
+TIES = spans.RANGES + ", key long, many boolean"
 
 
 def _stretches(part: pa.RecordBatch, span: int, seed: int) -> pa.RecordBatch:
@@ -53,7 +57,7 @@ def _stretches(part: pa.RecordBatch, span: int, seed: int) -> pa.RecordBatch:
     ], ["_doc", "_copy", "start", "count", "key", "stretch"])
 
 
-def _rank_stretches(records: pa.Table, span: int) -> pa.Table:
+def _rank_stretches(records: pa.Table, span: int, many: int) -> pa.Table:
     """Ranges that earlier documents hold entirely (null key), and those whose suffixes must be sorted."""
     doc, copy, start, count, key, stretch = (
         records[c].to_numpy() for c in ("_doc", "_copy", "start", "count", "key", "stretch"))
@@ -66,15 +70,62 @@ def _rank_stretches(records: pa.Table, span: int) -> pa.Table:
     smallest = spans.smallest_of_group(key[open_], doc[open_])
     largest = -1 - spans.smallest_of_group(key[open_], -1 - doc[open_])
     tied = open_[smallest != largest]
+    order, groups = spans.group_sorted(key[tied])
+    sizes = np.diff(np.append(groups, len(tied)))
+    frequent = np.zeros(len(tied), bool)
+    frequent[order] = np.repeat(sizes > many, sizes)
     source = np.concatenate((np.flatnonzero(settled), tied))
     return pa.table({
         "_doc": doc[source], "_copy": copy[source], "start": start[source],
         "stop": start[source] + count[source] + np.int32(span - 1),
-        "key": pa.array(key[source].view(np.int64), mask=np.arange(len(source)) < settled.sum())})
+        "key": pa.array(key[source].view(np.int64), mask=np.arange(len(source)) < settled.sum()),
+        "many": np.concatenate((np.zeros(settled.sum(), bool), frequent))})
+
+
+def _suffixes(part: pa.RecordBatch, span: int) -> list[pa.RecordBatch]:
+    """Tied stretches with their bytes; those of frequent samples as single strings of ``span`` bytes.
+
+    Ranges that a smaller document in this chunk holds need no comparison elsewhere and have no bytes.
+    """
+    data, offsets = text_bytes(part.column("text"))
+    starts, stops = spans.flat_ranges(part, offsets)
+    keys = part.column("keys").flatten().to_numpy().view(np.uint64)
+    many = part.column("many").flatten().to_numpy(zero_copy_only=False)
+    docs, copies = (part.column(c).to_numpy() for c in ("_doc", "_copy"))
+
+    def records(starts, stops, keys, lengths, texts):
+        row = np.searchsorted(offsets, starts, "right") - 1
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer(np.append(0, np.cumsum(lengths))), pa.py_buffer(texts)])
+        return pa.RecordBatch.from_arrays([
+            pa.array(docs[row]), pa.array(copies[row]), pa.array((starts - offsets[row]).astype(np.int32)),
+            pa.array((stops - offsets[row]).astype(np.int32)), pa.array(keys), texts.cast(pa.binary())],
+            ["_doc", "_copy", "start", "stop", "key", "bytes"])
+
+    lengths = (stops - starts)[~many]
+    found = [records(starts[~many], stops[~many], keys[~many], lengths, data[ranges(starts[~many], lengths)])]
+    if many.any():
+        at = np.sort(ranges(starts[many], (stops - starts)[many] - span + 1))
+        strings = byte_hash(data).windows(span)[at]
+        doc = docs[np.searchsorted(offsets, at, "right") - 1]
+        held = spans.smallest_of_group(strings, doc) < doc
+        first, last = spans.runs_of(held, np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1] + 1))))
+        # Held ranges meet nothing, so any key that spreads them will do.
+        found.append(records(at[first], at[last] + span, doc[first].view(np.uint64) + at[first].astype(np.uint64),
+                             np.zeros(len(first), np.int64), np.zeros(0, np.uint8)))
+        at, strings = at[~held], strings[~held]
+        found.append(records(at, at + span, strings, np.full(len(at), span),
+                             np.lib.stride_tricks.sliding_window_view(data, span)[at]))
+    return found
 
 
 def _sort_suffixes(records: pa.Table, span: int) -> pa.Table:
     """Ranges covered by strings that a smaller document in the bucket holds, by sorting all suffixes."""
+    settled = pc.equal(pc.binary_length(records["bytes"]), 0)
+    known = records.filter(settled).select(["_doc", "_copy", "start", "stop"])
+    records = records.filter(pc.invert(settled))
+    if not records.num_rows:
+        return known
     doc, copy, start = (records[c].to_numpy() for c in ("_doc", "_copy", "start"))
     texts = records["bytes"].combine_chunks()
     offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4).astype(np.int64)
@@ -99,13 +150,13 @@ def _sort_suffixes(records: pa.Table, span: int) -> pa.Table:
     breaks = np.cumsum(counts) - counts
     first, last = spans.runs_of(held, breaks)
     own = owner[first]
-    return pa.table({"_doc": doc[own], "_copy": copy[own],
-                     "start": (start[own] + first - breaks[own]).astype(np.int32),
-                     "stop": (start[own] + last - breaks[own] + span).astype(np.int32)})
+    return pa.concat_tables([known, pa.table({
+        "_doc": doc[own], "_copy": copy[own], "start": (start[own] + first - breaks[own]).astype(np.int32),
+        "stop": (start[own] + last - breaks[own] + span).astype(np.int32)})])
 
 
 def remove_repeated_substrings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                               span: int = SPAN, seed: int = SEED) -> DataFrame:
+                               span: int = SPAN, seed: int = SEED, many: int = MANY) -> DataFrame:
     """Each document's UTF-8 bytes less all strings of ``span`` bytes that a document of smaller id holds.
 
     Columns: doc_id, kept (binary, since a cut may split a character), n_bytes,
@@ -125,35 +176,25 @@ def remove_repeated_substrings(docs: DataFrame, doc_id: str = "doc_id", text: st
     path = new_run_dir(spark, "substring-ties")
     (docs.select("text", "_doc", "_copy").mapInArrow(send_stretches, spans.RecordSender.SCHEMA)
      .groupBy("bucket").applyInArrow(
-         lambda packed: _rank_stretches(spans.received(packed["records"].to_pylist()), span), TIES)
+         lambda packed: _rank_stretches(spans.received(packed["records"].to_pylist()), span, many), TIES)
      .write.parquet(path))
     ties = spark.read.schema(TIES).parquet(path)
 
     def send_suffixes(batches):
         sender = spans.RecordSender(buckets)
         for part in chunks(batches, "text"):
-            data, offsets = text_bytes(part.column("text"))
-            starts, stops = spans.flat_ranges(part, offsets)
-            lengths = stops - starts
-            row = np.searchsorted(offsets, starts, "right") - 1
-            texts = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(starts),
-                [None, pa.py_buffer(np.append(0, np.cumsum(lengths))), pa.py_buffer(data[ranges(starts, lengths)])])
-            yield from sender.add(pa.RecordBatch.from_arrays([
-                *(pa.array(part.column(c).to_numpy()[row]) for c in ("_doc", "_copy")),
-                pa.array((starts - offsets[row]).astype(np.int32)),
-                pa.array(part.column("keys").flatten().to_numpy().view(np.uint64)),
-                texts.cast(pa.binary())], ["_doc", "_copy", "start", "key", "bytes"]))
+            for records in _suffixes(part, span):
+                yield from sender.add(records)
         yield from sender.flush()
 
     open_ = ties.filter("key is not null").groupBy("_doc", "_copy").agg(
-        F.collect_list(F.struct("start", "stop", "key")).alias("r"))
+        F.collect_list(F.struct("start", "stop", "key", "many")).alias("r"))
     open_ = docs.join(open_, ["_doc", "_copy"]).select(
         "doc_id", "text", "_doc", "_copy", F.col("r.start").alias("starts"), F.col("r.stop").alias("stops"),
-        F.col("r.key").alias("keys"))
+        F.col("r.key").alias("keys"), F.col("r.many").alias("many"))
     sorted_ = open_.mapInArrow(send_suffixes, spans.RecordSender.SCHEMA).groupBy("bucket").applyInArrow(
         lambda packed: _sort_suffixes(spans.received(packed["records"].to_pylist()), span), spans.RANGES)
-    repeated = ties.filter("key is null").drop("key").unionByName(sorted_)
+    repeated = ties.filter("key is null").drop("key", "many").unionByName(sorted_)
 
     def cut(batches):
         for part in chunks(batches, "text"):

@@ -2,9 +2,12 @@
 
 import random
 import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from roadpulse.llm import suffixes
 from roadpulse.llm.passages import remove_repeated_passages
 from roadpulse.llm.suffixes import remove_repeated_substrings
 
@@ -65,12 +68,12 @@ def test_passages_match_brute_force(spark, partitions):
     assert found == passages_by_brute_force(rows, 20)
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_substrings_match_brute_force(spark, partitions):
+@pytest.mark.parametrize(("partitions", "many"), [(1, 1000), (7, 1000), (1, 1), (7, 1)])
+def test_substrings_match_brute_force(spark, partitions, many):
     rows = made_up_texts()
     docs = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA).repartition(partitions)
     found = {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"])
-             for r in remove_repeated_substrings(docs).collect()}
+             for r in remove_repeated_substrings(docs, many=many).collect()}
     assert found == substrings_by_brute_force(rows, 50)
 
 
@@ -82,6 +85,17 @@ def test_different_passages_around_one_phrase_stay(spark):
     assert {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()} == {r[0]: r[1] for r in rows}
 
 
+def test_strings_around_a_frequent_line_are_spread():
+    line, n = "Subscribe to our newsletter", 500
+    texts = [f"{i * 7919:025d}{line}{i * 104729:025d}" for i in range(n)]
+    starts, stops = ([[v] for v in [x] * n] for x in (0, len(texts[0])))
+    part = pa.RecordBatch.from_arrays(
+        [pa.array(texts), pa.array(range(n)), pa.array([0] * n), pa.array(starts), pa.array(stops),
+         pa.array([[1]] * n), pa.array([[True]] * n)], ["text", "_doc", "_copy", "starts", "stops", "keys", "many"])
+    keys = Counter(k for records in suffixes._suffixes(part, 50) for k in records["key"].to_pylist())
+    assert sum(keys.values()) > n and max(keys.values()) < n / 10
+
+
 def test_different_strings_around_one_phrase_stay(spark):
     # Made up so that the hashes of both texts agree in their upper 32 bits but for the lowest of these.
     phrase = "All right reserved, also for copies, Number"
