@@ -5,13 +5,14 @@ page's text length and punctuation are summed and divided by the number of
 pieces: prose has long, punctuated pieces, while menus and notices have many
 short ones.  The ratios are smoothed with those of the paths around them in page order, fused
 into one score, and paths above the page's threshold are content.  The main
-text is what lies in the smallest element that holds nearly all content,
-without parts that are marked as page furniture.
+text is what lies in the smallest element that holds all content (of the main
+element, if the page has one), without parts that are marked as page furniture.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 
@@ -113,23 +114,18 @@ def path_scores(blocks: list[tuple[tuple, str]]) -> dict[tuple, float]:
     return dict(zip(sums, smooth, strict=True))
 
 
-def main_text(page: str | None, share: float = 0.6) -> str:
+def main_text(page: str | None) -> str:
     """The page's main text, blocks separated by an empty line; empty if there is none."""
     blocks = text_blocks(page or "")
     if not blocks:
         return ""
     scores = path_scores(blocks)
     threshold = sum(scores.values()) / len(scores) / 2
-    held = defaultdict(int)
-    for path, text in blocks:
-        if scores[tuple(tag for tag, _ in path)] >= threshold:
-            for depth, (tag, _) in enumerate(path, 1):
-                if tag in _CONTENT_ELEMENTS:
-                    held[path[:depth]] += len(text)
-    total = max(held.values(), default=0)
-    articles = [p for p in held if p[-1][0] in ("article", "main")]
-    root = max((p for p in articles or held if held[p] >= share * (max(map(held.get, articles)) if articles else total)),
-               key=len, default=())
+    content = [path for path, _ in blocks if scores[tuple(tag for tag, _ in path)] >= threshold]
+    content = [path for path in content if any(tag == "main" for tag, _ in path)] or content
+    root = os.path.commonprefix(content)
+    while root and root[-1][0] not in _CONTENT_ELEMENTS:
+        root = root[:-1]
     return "\n\n".join(text for path, text in blocks if path[:len(root)] == root)
 
 

@@ -163,6 +163,14 @@ def test_main_text_of_a_page():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>a</nav>") == ""
 
 
+def test_main_text_keeps_all_sections_and_articles():
+    long, short = "A long sentence, with a comma. " * 7, "A further sentence, with a comma. " * 3
+    for page in (f"<body><section><p>{long}</section><section><p>{short}</section>",
+                 f"<body><main><article><p>{long}</article><article><p>{short}</article></main>",
+                 f"<body><div><p>{long}</div><article><p>{short}</article>"):
+        assert main_text.main_text(page) == f"{long.strip()}\n\n{short.strip()}"
+
+
 def test_quality_model_holds_on_held_out_labels(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
