@@ -33,8 +33,9 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _CLOSED_BY_BLOCKS = frozenset(("p",))
 _CLOSES_ITSELF = frozenset("li dt dd tr td th option p".split())
 _FURNITURE_TAGS = frozenset("head nav header footer aside form button dialog menu title".split())
+# Names like has-sidebar tell what an element holds, not what it is.
 _FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s\"'_=-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
+    r"(?:^|[\s\"'_=-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?P<name>ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
     r"header|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sharing|"
     r"sidebar|social|sponsor(?:ed)?|subscribe|widget)(?=$|[\s\"'_-])", re.IGNORECASE)
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -49,6 +50,7 @@ def text_blocks(page: str) -> list[tuple[tuple, str]]:
     A path is a tuple of (tag, number of the element), from root to block.
     """
     open_tags: list[tuple[str, int, bool]] = []
+    named_elements = set()
     blocks, words, path, count = [], [], (), 0
 
     def finish():
@@ -88,17 +90,45 @@ def text_blocks(page: str) -> list[tuple[tuple, str]]:
                         break
                     if name not in _INLINE:
                         break
+            count += 1
             named = " ".join(_NAMED.findall(m["attributes"])) if m["attributes"] else ""
+            names = {n["name"].lower() for n in _FURNITURE_NAMES.finditer(named)} if named else set()
+            in_article = (names or tag == "header") and any(t[0] in ("article", "main") for t in open_tags)
+            if in_article:
+                names = names - {"header"} if tag != "header" else set()
+            if names and tag not in _INLINE and tag not in ("html", "body", "main"):
+                named_elements.add(count)
             furniture = (bool(open_tags) and open_tags[-1][2]
-                         or tag in _FURNITURE_TAGS and not (tag == "header" and any(
-                             t[0] in ("article", "main") for t in open_tags))
-                         or tag not in ("html", "body", "article", "main") and bool(
-                             named and _FURNITURE_NAMES.search(named))
+                         or tag in _FURNITURE_TAGS and not (tag == "header" and in_article)
+                         or tag in _INLINE and bool(names)
                          or bool(m["attributes"] and _HIDDEN.search(m["attributes"])))
-            count += 1
             open_tags.append((tag, count, furniture))
     finish()
-    return blocks
+    return _without_named(blocks, named_elements) if named_elements else blocks
+
+
+def _without_named(blocks: list[tuple[tuple, str]], named: set[int]) -> list[tuple[tuple, str]]:
+    """Blocks outside elements that are furniture by their name.
+
+    An element that holds an article is a wrapper whatever its name.  So is one with half of the
+    page's content, unless an article stands outside all named elements.
+    """
+    content = set(content_paths(blocks))
+    total, held, wrappers, apart = 0, defaultdict(int), set(), False
+    for path, text in blocks:
+        size = len(text) if path in content else 0
+        total += size
+        article = False
+        for tag, element in reversed(path):
+            if element in named:
+                held[element] += size
+                if article or tag == "article":
+                    wrappers.add(element)
+            elif tag in ("article", "main"):
+                article = True
+        apart |= article and not any(element in named for _, element in path)
+    furniture = {e for e, size in held.items() if e not in wrappers and (apart or 2 * size < total)}
+    return [b for b in blocks if not any(element in furniture for _, element in b[0])]
 
 
 def path_scores(blocks: list[tuple[tuple, str]]) -> dict[tuple, float]:
@@ -114,14 +144,19 @@ def path_scores(blocks: list[tuple[tuple, str]]) -> dict[tuple, float]:
     return dict(zip(sums, smooth, strict=True))
 
 
+def content_paths(blocks: list[tuple[tuple, str]]) -> list[tuple]:
+    """Paths of the blocks whose score reaches half of the page's mean."""
+    scores = path_scores(blocks)
+    threshold = sum(scores.values()) / max(len(scores), 1) / 2
+    return [path for path, _ in blocks if scores[tuple(tag for tag, _ in path)] >= threshold]
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, blocks separated by an empty line; empty if there is none."""
     blocks = text_blocks(page or "")
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    threshold = sum(scores.values()) / len(scores) / 2
-    content = [path for path, _ in blocks if scores[tuple(tag for tag, _ in path)] >= threshold]
+    content = content_paths(blocks)
     content = [path for path in content if any(tag == "main" for tag, _ in path)] or content
     root = os.path.commonprefix(content)
     while root and root[-1][0] not in _CONTENT_ELEMENTS:

@@ -171,6 +171,16 @@ def test_main_text_keeps_all_sections_and_articles():
         assert main_text.main_text(page) == f"{long.strip()}\n\n{short.strip()}"
 
 
+def test_names_of_wrappers_and_article_headers_drop_nothing():
+    text, notice = "A long sentence, with a comma. " * 7, "<div class=sidebar><p>Read this, too.</div>"
+    for start in ('<div class="content has-sidebar"><article>', '<div class="widget"><article>', '<div id="social">',
+                  '<article><header class="entry-header">'):
+        assert main_text.main_text(f"<body>{start}<h1>Title</h1><p>{text}</p>{notice}") == f"Title\n\n{text.strip()}"
+    comments = f'<div class="comments"><article class="comment-body"><p>{text[:60]}</article></div>'
+    assert main_text.main_text(f"<body><article><p>{text}</article>{comments}") == text.strip()
+    assert main_text.main_text(f"<body><div class=ad><p>{text}</div><article><p>Short.</article>") == "Short."
+
+
 def test_quality_model_holds_on_held_out_labels(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
