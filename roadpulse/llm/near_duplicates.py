@@ -283,8 +283,10 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
     clusters = clusters.join(sizes, "component").select(
         F.col("v").alias("doc_id"), F.col("component").alias("cluster"), "parts")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    # A row without words may share its id with one that has neighbours.
+    texts = texts.filter(F.col("text").rlike(r"[^\x09-\x0D\x20]"))
     # Read several times below, so joined once.  The neighbourhoods grow with the corpus: no broadcast.
-    members = written(texts.filter("text is not null").join(clusters.hint("merge"), "doc_id"), "neighbour-texts")
+    members = written(texts.join(clusters.hint("merge"), "doc_id"), "neighbour-texts")
 
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))

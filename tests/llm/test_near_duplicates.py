@@ -81,3 +81,11 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     found = sorted((r["doc_id"] or 0, r["component_id"]) for r in near_duplicate_components(docs).collect())
     assert found == [(0, None), (3, 3), (3, 3), (5, 3), (7, 7)]
     assert near_duplicate_components(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("blank", ["", " \n"])
+def test_blank_text_under_the_id_of_a_text_with_neighbours(spark, blank):
+    words = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, words), (2, f"{words} end"), (1, blank)], "doc_id long, text string")
+    found = sorted(tuple(r) for r in near_duplicate_components(docs).collect())
+    assert found == [(1, 0, 1), (1, 36, 1), (2, 37, 1)]
