@@ -32,11 +32,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id all stay."""
-    groups = near_duplicates.near_duplicate_components(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).unionByName(
-        docs.filter("doc_id is null"))
+    """The document with the smallest id of each group of near duplicates; a missing id counts as the largest."""
+    # Several texts may share an id, so rows are told apart by both.
+    rows = _apart(docs).withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicate_components(rows, "_row").select(
+        F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = rows.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first"))
+    return _together(rows.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]), docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
