@@ -77,7 +77,7 @@ def strict_spans(text: str) -> dict[str, list[tuple[int, int]]]:
 _PROPOSALS = {
     "account": re.compile(r"(?<![A-Za-z0-9])[0-9](?:[ -]?[0-9]){11,33}(?![A-Za-z0-9])"),
     "contact": re.compile(r"(?<![0-9+])\(?[0-9]{2,5}\)?[ ./-][0-9]{3,4}[ -][0-9]{3,4}(?![0-9])"),
-    "secret": re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,200}(?![A-Za-z0-9_+/=-])"),
+    "secret": re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+"),
 }
 # Words that announce personal data or credentials, in four languages.
 _ANNOUNCING = {

@@ -149,6 +149,13 @@ def test_personal_data_is_found_and_redacted(spark):
     assert clean[60:] == ["mail é[email] or [ip]", "nothing here", None, ""]
 
 
+def test_long_secrets_are_redacted_whole(spark):
+    key = "0123456789abcdef" * 20  # made up
+    docs = spark.createDataFrame([(i, f'token = "{key}" now') for i in range(30)], "doc_id long, text string")
+    clean = personal_data.redact(personal_data.find_personal_data(docs)).collect()
+    assert {r["text"] for r in clean} == {'token = "[secret]" now'}
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title><script>var a="</p><p>no";</script></head><body>
       <header>Site</header><nav><ul><li><a href=x>Menu one</a><li><a>Menu two</a></ul></nav>
