@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import (decontamination, main_text, near_duplicates, packing, passages, personal_data, quality, rules,
-                           sharding, suffixes)
+                           sharding, simhash, suffixes, whitening)
 
 
 def _read(spark: SparkSession, tables: str, name: str, *columns: str) -> DataFrame:
@@ -122,3 +122,13 @@ def documents_without_repeated_substrings(spark: SparkSession, tables: str) -> D
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the smallest id of its group of near duplicates."""
     return near_duplicates.near_duplicate_components(_read(spark, tables, "documents", "doc_id", "text"))
+
+
+def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the smallest id of its group of close fingerprints."""
+    return simhash.group_by_fingerprint(_read(spark, tables, "documents", "doc_id", "text"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding along the four directions of greatest variance, in standard deviations."""
+    return whitening.whiten_embeddings(_read(spark, tables, "embeddings", "vec_id", "embedding"))
