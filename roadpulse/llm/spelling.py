@@ -2,13 +2,16 @@
 
 Two words one edit apart keep all bigrams but those that the edit touches.  Of
 each word's bigrams, the three rarest are its prefix, and two of these that don't
-overlap its pivots; one edit can spoil only one of the two.  So of two near words,
-one has a pivot in the prefix of the other, at the place and in a word of the length
-that the edit allows.  Only such pairs are compared.
+overlap its pivots.  An edit lies behind the first pivot or before the second, so one
+of them stays, with all letters on its other side.  Of two near words, one has such a
+pivot in the prefix of the other, at the same distance from that end of the word.
+Only such pairs of about equal length are compared.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +20,6 @@ from roadpulse.session import work_root
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 MIN_LENGTH, MIN_COUNT, MIN_RATIO = 5, 3, 2
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# How an edit before the shared bigram or behind it changes the bigram's place and the word's length.
-_SHIFTS = ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))
 
 
 def words_of(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -32,6 +33,12 @@ def _grams(word: Column) -> Column:
                        lambda at: F.struct(F.substring(word, at, 2).alias("gram"), at.alias("at")))
 
 
+def _marks(*values: Column) -> Column:
+    """An aggregate with one of 64 bits set for each value."""
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(v, F.lit(64)).cast("int")) for v in values]
+    return F.bit_or(reduce(Column.bitwiseOR, bits))
+
+
 def _pivots(prefix: Column) -> Column:
     """The two bigrams of the prefix that don't overlap and are rarest together.
 
@@ -46,6 +53,16 @@ def _pivots(prefix: Column) -> Column:
     return F.array(best["one"], best["two"])
 
 
+def _upto(word: str, at: Column) -> Column:
+    """What an edit behind a word's bigram leaves unchanged."""
+    return F.concat(F.substring(word, F.lit(1), at + 1), F.lit("-"))
+
+
+def _onwards(word: str, at: Column) -> Column:
+    """What an edit before a word's bigram leaves unchanged."""
+    return F.concat(F.lit("-"), F.substring(word, at, F.length(word)))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n) for all pairs one inserted, deleted or replaced code point apart, both ways.
 
@@ -54,18 +71,25 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = words.select("word", "n", F.explode(_grams(F.col("word"))).alias("g")).select("word", "n", "g.*")
     seen = grams.groupBy("gram").agg(F.count("*").alias("seen"))
     ranked = grams.join(seen, "gram").groupBy("word", "n").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("seen", "gram", "at"))), 1, 3).alias("prefix"))
+        F.slice(F.array_sort(F.collect_list(F.struct("seen", "gram", "at"))), 1, 3).alias("prefix"),
+        # One edit changes two letters and four bigrams at most, which is quicker to see than the edit.
+        _marks(F.ascii("gram"), F.ascii(F.substring("gram", 2, 1))).alias("letters"), _marks(F.hash("gram")).alias("grams"))
     ranked = ranked.withColumn("length", F.length("word")).checkpoint()
-    shifts = F.explode(F.array(*[F.struct(F.lit(at).alias("at"), F.lit(length).alias("length"))
-                                 for at, length in _SHIFTS]))
-    pivots = ranked.select("word", "n", "length", F.explode(_pivots(F.col("prefix"))).alias("g")).select(
-        "word", "n", "length", "g", shifts.alias("s")).select(
-        F.col("g.gram").alias("gram"), (F.col("g.at") + F.col("s.at")).alias("at"),
-        (F.col("length") + F.col("s.length")).alias("length"), "word", "n")
-    others = ranked.select(F.explode("prefix").alias("g"), "length", F.col("word").alias("near"),
-                           F.col("n").alias("near_n")).select("g.gram", "g.at", "length", "near", "near_n")
-    found = pivots.join(others, ["gram", "at", "length"]).filter(
-        (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    first, second = (F.col("pivots")[i]["at"] for i in (0, 1))
+    keys = F.explode(F.array(_upto("word", first), _onwards("word", second)))
+    pivots = ranked.withColumn("pivots", _pivots(F.col("prefix"))).select(
+        "word", "n", "letters", "grams", "length", keys.alias("same"))
+    pivots = pivots.withColumn("length", F.explode(F.array(*[F.col("length") + change for change in (-1, 0, 1)])))
+    keys = F.explode(F.flatten(F.transform("prefix", lambda g: F.array(_upto("word", g["at"]), _onwards("word", g["at"])))))
+    others = ranked.select(keys.alias("same"), "length", F.col("letters").alias("near_letters"), F.col("grams").alias("near_grams"),
+                           F.col("word").alias("near"), F.col("n").alias("near_n"))
+
+    def changed(mark, most):
+        return F.bit_count(F.col(mark).bitwiseXOR(F.col(f"near_{mark}"))) <= most
+
+    found = pivots.join(others, ["same", "length"]).filter(
+        changed("letters", 2) & changed("grams", 4) & (F.col("word") != F.col("near"))
+        & (F.levenshtein("word", "near", 1) == 1))
     both = F.explode(F.array(F.struct("word", "n", "near", "near_n"),
                              F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"),
                                       F.col("word").alias("near"), F.col("n").alias("near_n"))))
