@@ -52,18 +52,17 @@ def _blocks(vectors: DataFrame) -> DataFrame:
     return vectors.select("x").mapInArrow(pack, "block binary, rows long")
 
 
-def _total(blocks: DataFrame, of_block: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum of ``of_block`` over all blocks.  Its size is that of one block's result."""
+def _total(blocks: DataFrame, of_block: Callable[[np.ndarray], np.ndarray], kind: type = float) -> np.ndarray:
+    """The sum of ``of_block`` over all blocks.  Each partition sends one sum of that size to the driver."""
     def run(batches):
         total = 0
         for batch in batches:
             for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows").to_pylist(), strict=True):
                 total = total + of_block(np.frombuffer(block, np.int64).reshape(rows, -1)).ravel()
         if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([total.astype(kind).tobytes()], pa.binary())], ["total"])
 
-    sums = blocks.mapInArrow(run, f"cell long, value {kind}").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    return sums["value"].to_numpy()[np.argsort(sums["cell"].to_numpy())]
+    return sum(np.frombuffer(r["total"], kind) for r in blocks.mapInArrow(run, "total binary").collect())
 
 
 def _filtered(multiply, q: np.ndarray, vq: np.ndarray, degree: int, cut: float, top: float) -> np.ndarray:
@@ -115,11 +114,12 @@ def whiten_embeddings(rows: DataFrame, vec_id: str = "vec_id", vector: str = "em
     work_root(spark)
     schema = RESULT.format(id=rows.select(vec_id).schema[0].dataType.simpleString())
     x = integer_vectors(rows, vec_id, vector, scale)
-    blocks = _blocks(x.select("x").distinct()).checkpoint()
+    # As many partitions as the cluster has cores, however many vectors: there are dozens of passes.
+    blocks = _blocks(x.select("x").distinct()).checkpoint().coalesce(spark.sparkContext.defaultParallelism)
     n = blocks.agg(F.sum("rows")).first()[0]
     if not n:
         return spark.createDataFrame([], schema)
-    sums = _total(blocks, lambda b: b.sum(axis=0), "long")
+    sums = _total(blocks, lambda b: b.sum(axis=0), int)
     dims, mean = len(sums), sums / n
 
     def multiply(q):
