@@ -10,6 +10,7 @@ and close times.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -86,8 +87,8 @@ def clearance_columns(start: F.Column, closed: F.Column,
 
 
 def clean_incidents(raw: DataFrame, config: CleaningConfig = DEFAULT_CLEANING,
-                    fill: DataFrame | None = None) -> DataFrame:
-    """Typed, normalised incident rows; one output row per input row.
+                    fill: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed, normalised incident rows; one output row per input row.  Columns in ``keep`` stay as they are.
 
     ``fill`` is the one-row result of :func:`priority_mode`; it is computed
     from ``raw`` when not given.  It enters as a scalar subquery, evaluated once.
@@ -110,7 +111,7 @@ def clean_incidents(raw: DataFrame, config: CleaningConfig = DEFAULT_CLEANING,
     })
     df = df.withColumns(clearance_columns(F.col("start_datetime"), F.col("closed_datetime"),
                                           config.max_clearance_hours))
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*CLEAN_COLUMNS, *keep)
 
 
 def clearance_labels(raw: DataFrame, config: CleaningConfig = DEFAULT_CLEANING) -> DataFrame:

@@ -95,15 +95,16 @@ def add_time_features(df: DataFrame, ts_col: str = "start_datetime",
 
 def grid_columns(lat: Column, lon: Column,
                  config: FeatureConfig = DEFAULT_FEATURES) -> dict[str, Column]:
-    """~110 m grid cell: half-even rounding of coordinate x 1000."""
-    la = F.coalesce(lat, F.lit(config.default_lat))
-    lo = F.coalesce(lon, F.lit(config.default_lon))
-    lat_grid = F.rint(la * F.lit(config.grid_scale)).cast("int")
-    lon_grid = F.rint(lo * F.lit(config.grid_scale)).cast("int")
-    return {
-        "lat_grid": lat_grid,
-        "lon_grid": lon_grid,
-    }
+    """~110 m grid cell: half-even rounding of coordinate x 1000.
+
+    A coordinate that is null, NaN, infinite or too large for a cell number counts as
+    missing and takes the default.
+    """
+    def cell(coordinate: Column, default: float) -> Column:
+        usable = F.abs(coordinate) * F.lit(config.grid_scale) < F.lit(2.0 ** 31 - 1)
+        return F.rint(F.when(usable, coordinate).otherwise(F.lit(default)) * F.lit(config.grid_scale)).cast("int")
+
+    return {"lat_grid": cell(lat, config.default_lat), "lon_grid": cell(lon, config.default_lon)}
 
 
 def add_spatial_features(df: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:

@@ -43,13 +43,13 @@ MODEL_SEED = 42
 
 # ---------------------------------------------------------------- training data
 
-def _rows(p: IncidentPipeline) -> DataFrame:
+def usable_rows(p: IncidentPipeline) -> DataFrame:
     return materialize(lambda: training.training_rows(p.history_full), p.spark, "training_rows",
                        p.key)
 
 
-def _codes(p: IncidentPipeline) -> DataFrame:
-    return materialize(lambda: training.ordinal_codes(_rows(p)), p.spark, "ordinal_codes", p.key)
+def category_codes(p: IncidentPipeline) -> DataFrame:
+    return materialize(lambda: training.ordinal_codes(usable_rows(p)), p.spark, "ordinal_codes", p.key)
 
 
 def _oof_history(p: IncidentPipeline) -> DataFrame:
@@ -58,17 +58,17 @@ def _oof_history(p: IncidentPipeline) -> DataFrame:
         p.spark, "out_of_fold_history", p.key)
 
 
-def _model_frame(p: IncidentPipeline) -> DataFrame:
+def model_frame(p: IncidentPipeline) -> DataFrame:
     """Training rows with out-of-fold rates and hotspots, codes, split flag and clearance target."""
     def build():
-        rows = _rows(p).select("id")
+        rows = usable_rows(p).select("id")
         oof = training.out_of_fold_hotspots(_oof_history(p), p.feature_config)
         df = rows.join(oof, "id")
-        df = training.encode_categoricals(df, _codes(p))
-        df = df.join(training.stratified_split(_rows(p)).select("id", "is_test"), "id")
-        df = df.join(training.stratified_split(_rows(p), stratify=False)
+        df = training.encode_categoricals(df, category_codes(p))
+        df = df.join(training.stratified_split(usable_rows(p)).select("id", "is_test"), "id")
+        df = df.join(training.stratified_split(usable_rows(p), stratify=False)
                      .select("id", F.col("is_test").alias("is_test_reg")), "id")
-        df = df.join(training.clearance_target(_rows(p), p.current), "id")
+        df = df.join(training.clearance_target(usable_rows(p), p.current), "id")
         val = training.stratified_split(df.filter(~F.col("is_test")).select("id", LABEL),
                                         seed=training.VALIDATION_SEED)
         df = df.join(val.select("id", F.col("is_test").alias("is_validation")), "id", "left")
@@ -77,7 +77,7 @@ def _model_frame(p: IncidentPipeline) -> DataFrame:
     return materialize(build, p.spark, "model_frame", p.key)
 
 
-def _assembler() -> VectorAssembler:
+def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
 
 
@@ -102,32 +102,32 @@ def latest_version(spark: SparkSession, export_path: str) -> str | None:
     return v.strip() if v else None
 
 
-def _stage_done(spark: SparkSession, version_dir: str, stage: str) -> bool:
+def stage_done(spark: SparkSession, version_dir: str, stage: str) -> bool:
     return bool(read_marker(spark, f"{version_dir}/{stage}/_DONE"))
 
 
-def _new_attempt(stage: str) -> str:
+def new_attempt(stage: str) -> str:
     """A fresh folder for one attempt at a stage; a finished attempt is named in _DONE."""
     return f"{stage}/attempt-{uuid.uuid4().hex[:12]}"
 
 
-def _done_folder(spark: SparkSession, stage: str) -> str:
+def done_folder(spark: SparkSession, stage: str) -> str:
     return f"{stage}/{read_marker(spark, f'{stage}/_DONE').strip()}"
 
 
-def _finish(spark: SparkSession, stage: str, attempt: str) -> None:
+def finish(spark: SparkSession, stage: str, attempt: str) -> None:
     write_marker(spark, f"{stage}/_DONE", attempt.rsplit("/", 1)[1])
 
 
-def _write_json(spark: SparkSession, path: str, payload: dict) -> None:
+def write_json(spark: SparkSession, path: str, payload: dict) -> None:
     write_marker(spark, path, json.dumps(payload, sort_keys=True))
 
 
 def _fit_closure(p: IncidentPipeline, frame: DataFrame, version_dir: str) -> dict:
     spark = p.spark
     stage = f"{version_dir}/closure"
-    if not _stage_done(spark, version_dir, "closure"):
-        out = _new_attempt(stage)
+    if not stage_done(spark, version_dir, "closure"):
+        out = new_attempt(stage)
         train = frame.filter(~F.col("is_test"))
         fit_part = train.filter(~F.col("is_validation"))
         weights = training.class_weights(train.select(LABEL, "is_test"))
@@ -135,13 +135,13 @@ def _fit_closure(p: IncidentPipeline, frame: DataFrame, version_dir: str) -> dic
         fit_part = fit_part.withColumn("weight", F.when(F.col(LABEL), pos_w).otherwise(F.lit(1.0)))
         gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                             seed=MODEL_SEED, checkpointInterval=10, **CLOSURE_PARAMS)
-        model = Pipeline(stages=[_assembler(), gbt]).fit(fit_part)
+        model = Pipeline(stages=[assembler(), gbt]).fit(fit_part)
         model.write().save(f"{out}/model")
         model = PipelineModel.load(f"{out}/model")
         # Scores are written once and read back, so the metrics see fixed inputs.
-        _closure_scores(model, train.filter(F.col("is_validation"))).select("score", "label") \
+        closure_scores(model, train.filter(F.col("is_validation"))).select("score", "label") \
             .write.parquet(f"{out}/validation_scores")
-        _closure_scores(model, frame.filter(F.col("is_test"))).select("score", "label") \
+        closure_scores(model, frame.filter(F.col("is_test"))).select("score", "label") \
             .write.parquet(f"{out}/test_scores")
         val = spark.read.parquet(f"{out}/validation_scores")
         test = spark.read.parquet(f"{out}/test_scores")
@@ -153,20 +153,20 @@ def _fit_closure(p: IncidentPipeline, frame: DataFrame, version_dir: str) -> dic
                                        "threshold"]}
         metrics["train_rows"] = train.count()
         metrics["test_rows"] = frame.filter(F.col("is_test")).count()
-        _write_json(spark, f"{out}/metrics.json", metrics)
-        _finish(spark, stage, out)
-    return json.loads(read_marker(spark, f"{_done_folder(spark, stage)}/metrics.json"))
+        write_json(spark, f"{out}/metrics.json", metrics)
+        finish(spark, stage, out)
+    return json.loads(read_marker(spark, f"{done_folder(spark, stage)}/metrics.json"))
 
 
 def _fit_clearance(p: IncidentPipeline, frame: DataFrame, version_dir: str) -> dict:
     spark = p.spark
     stage = f"{version_dir}/clearance"
-    if not _stage_done(spark, version_dir, "clearance"):
-        out = _new_attempt(stage)
+    if not stage_done(spark, version_dir, "clearance"):
+        out = new_attempt(stage)
         train = frame.filter(~F.col("is_test_reg"))
         gbt = GBTRegressor(featuresCol="features", labelCol="log_hours_to_clear", seed=MODEL_SEED,
                            checkpointInterval=10, **CLEARANCE_PARAMS)
-        model = Pipeline(stages=[_assembler(), gbt]).fit(train)
+        model = Pipeline(stages=[assembler(), gbt]).fit(train)
         model.write().save(f"{out}/model")
         model = PipelineModel.load(f"{out}/model")
         model.transform(frame.filter(F.col("is_test_reg"))).select(
@@ -179,12 +179,12 @@ def _fit_clearance(p: IncidentPipeline, frame: DataFrame, version_dir: str) -> d
             evaluation.rmse(F.lit(mean_target), F.col("log_hours_to_clear")).alias("baseline_rmse_log")).first()
         metrics = {**rep.asDict(), **log_errors.asDict(), "train_rows": train.count(), "test_rows": rep["rows"]}
         del metrics["rows"]
-        _write_json(spark, f"{out}/metrics.json", metrics)
-        _finish(spark, stage, out)
-    return json.loads(read_marker(spark, f"{_done_folder(spark, stage)}/metrics.json"))
+        write_json(spark, f"{out}/metrics.json", metrics)
+        finish(spark, stage, out)
+    return json.loads(read_marker(spark, f"{done_folder(spark, stage)}/metrics.json"))
 
 
-def _closure_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
+def closure_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
     out = model.transform(df)
     return out.withColumn("score", vector_to_array(F.col("probability"))[1])
 
@@ -194,15 +194,15 @@ def train_and_publish(p: IncidentPipeline) -> tuple[str, dict, dict]:
     spark = p.spark
     version = _params_key(p)
     version_dir = f"{models_root(spark)}/{version}"
-    frame = _model_frame(p)
+    frame = model_frame(p)
     closure = _fit_closure(p, frame, version_dir)
     clearance = _fit_clearance(p, frame, version_dir)
-    if not _stage_done(spark, version_dir, "bundle"):
-        out = _new_attempt(f"{version_dir}/bundle")
-        _codes(p).write.parquet(f"{out}/codes")
+    if not stage_done(spark, version_dir, "bundle"):
+        out = new_attempt(f"{version_dir}/bundle")
+        category_codes(p).write.parquet(f"{out}/codes")
         p.lookups.write.parquet(f"{out}/lookups")
-        _write_json(spark, f"{out}/threshold.json", {"threshold": closure.get("threshold")})
-        _finish(spark, f"{version_dir}/bundle", out)
+        write_json(spark, f"{out}/threshold.json", {"threshold": closure.get("threshold")})
+        finish(spark, f"{version_dir}/bundle", out)
     write_marker(spark, _latest_marker(spark, p.export_path), version)
     return version, closure, clearance
 
@@ -212,10 +212,10 @@ class ModelBundle:
 
     def __init__(self, spark: SparkSession, version: str):
         root = f"{models_root(spark)}/{version}"
-        bundle = _done_folder(spark, f"{root}/bundle")
+        bundle = done_folder(spark, f"{root}/bundle")
         self.version = version
-        self.closure = PipelineModel.load(f"{_done_folder(spark, f'{root}/closure')}/model")
-        self.clearance = PipelineModel.load(f"{_done_folder(spark, f'{root}/clearance')}/model")
+        self.closure = PipelineModel.load(f"{done_folder(spark, f'{root}/closure')}/model")
+        self.clearance = PipelineModel.load(f"{done_folder(spark, f'{root}/clearance')}/model")
         self.codes = spark.read.parquet(f"{bundle}/codes")
         self.lookups = spark.read.parquet(f"{bundle}/lookups")
         self.threshold = 0.5
@@ -264,23 +264,23 @@ def _pipe(spark: SparkSession, tables_dir: str) -> IncidentPipeline:
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rows(_pipe(spark, tables_dir)).select("id", LABEL)
+    return usable_rows(_pipe(spark, tables_dir)).select("id", LABEL)
 
 
 def category_ordinal_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordinal codes over all training rows (saved with each model version)."""
-    return _codes(_pipe(spark, tables_dir))
+    return codes(_pipe(spark, tables_dir))
 
 
 def encoded_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _pipe(spark, tables_dir)
-    df = training.encode_categoricals(_rows(p), _codes(p))
+    df = training.encode_categoricals(usable_rows(p), category_codes(p))
     return df.select("id", training.input_array(df).alias("inputs"),
                      F.col(LABEL).cast("double").alias("label"))
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return training.stratified_split(_rows(_pipe(spark, tables_dir))).select(
+    return training.stratified_split(usable_rows(_pipe(spark, tables_dir))).select(
         "id", LABEL, "is_test")
 
 
@@ -294,7 +294,7 @@ def out_of_fold_closure_rates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _standin_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rows(_pipe(spark, tables_dir)).select(
+    return usable_rows(_pipe(spark, tables_dir)).select(
         F.col("cause_closure_rate").alias("score"), F.col(LABEL).alias("label"))
 
 
@@ -312,14 +312,14 @@ def closure_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clearance_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _pipe(spark, tables_dir)
-    return training.clearance_target(_rows(p), p.current)
+    return training.clearance_target(usable_rows(p), p.current)
 
 
 def clearance_error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors of a stand-in predictor: the mean log target of the row's cause."""
     p = _pipe(spark, tables_dir)
-    t = training.clearance_target(_rows(p), p.current).join(
-        _rows(p).select("id", "event_cause"), "id")
+    t = training.clearance_target(usable_rows(p), p.current).join(
+        usable_rows(p).select("id", "event_cause"), "id")
     means = t.groupBy("event_cause").agg(F.avg("log_hours_to_clear").alias("pred"))
     df = t.join(means, "event_cause")
     return evaluation.regression_hours_report(df, "pred", "log_hours_to_clear")
@@ -338,7 +338,7 @@ def train_closure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def closure_model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted against observed closure rate per probability bin, on incidents held out from training."""
     version, _, _ = train_and_publish(_pipe(spark, tables_dir))
-    saved = _done_folder(spark, f"{models_root(spark)}/{version}/closure")
+    saved = done_folder(spark, f"{models_root(spark)}/{version}/closure")
     scores = spark.read.parquet(f"{saved}/test_scores").select(
         F.col("score").alias("predicted_closure_probability"), F.col("label").alias("actual_required_closure"))
     return calibration_bins(scores).withColumnRenamed("entries", "rows")
@@ -367,6 +367,6 @@ def ensure_bundle(spark: SparkSession, tables_dir: str) -> ModelBundle:
     """The bundle trained on this history build, training it when missing."""
     p = _pipe(spark, tables_dir)
     version = _params_key(p)
-    if not _stage_done(spark, f"{models_root(spark)}/{version}", "bundle"):
+    if not stage_done(spark, f"{models_root(spark)}/{version}", "bundle"):
         train_and_publish(p)
     return ModelBundle(spark, version)

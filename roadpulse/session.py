@@ -13,7 +13,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -174,3 +177,14 @@ def materialize(df, spark: SparkSession, name: str, key: str) -> DataFrame:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job (never reused, never cleared)."""
     return work_path(spark, "runs", job, uuid.uuid4().hex[:12])
+
+
+def in_parallel(jobs: list[Callable], at_once: int = 8) -> list:
+    """Results of jobs that Spark runs side by side, in the order given.
+
+    Model fits are long chains of short stages; several at once keep a cluster busy.
+    """
+    if not jobs:
+        return []
+    with ThreadPool(min(at_once, len(jobs))) as pool:
+        return pool.map(lambda job: job(), [inheritable_thread_target(job) for job in jobs], chunksize=1)

@@ -93,8 +93,8 @@ _CSV = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace":
         "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def read_incident_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a raw incident export: Parquet, or CSV files with a header row.
+def read_incident_export(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
+    """Read a raw incident export, or several: Parquet, or CSV files with a header row.
 
     CSV columns are found by name, in any order; one that is missing is null.
     An empty field is null.  Files whose headers differ are refused.
@@ -106,7 +106,7 @@ def read_incident_export(spark: SparkSession, path: str, fmt: str = "parquet") -
                  for f in INCIDENT_EXPORT_SCHEMA.fields}
         return found.select(*[texts[f.name].try_cast(f.dataType).alias(f.name)
                               for f in INCIDENT_EXPORT_SCHEMA.fields])
-    return spark.read.schema(INCIDENT_EXPORT_SCHEMA).parquet(path)
+    return spark.read.schema(INCIDENT_EXPORT_SCHEMA).format("parquet").load(path)
 
 
 def read_incoming_events(spark: SparkSession, path: str) -> DataFrame:
