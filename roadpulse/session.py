@@ -186,5 +186,6 @@ def in_parallel(jobs: list[Callable], at_once: int = 8) -> list:
     """
     if not jobs:
         return []
+    with_properties = inheritable_thread_target(SparkSession.active())
     with ThreadPool(min(at_once, len(jobs))) as pool:
-        return pool.map(lambda job: job(), [inheritable_thread_target(job) for job in jobs], chunksize=1)
+        return pool.map(lambda job: job(), [with_properties(job) for job in jobs], chunksize=1)
