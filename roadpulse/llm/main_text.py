@@ -6,15 +6,15 @@ pieces: prose has long, punctuated pieces, while menus and notices have many
 short ones.  The ratios are smoothed with those of the paths around them in page order, fused
 into one score, and paths above the page's threshold are content.  The main
 text is what lies in the smallest element that holds all content (of the main
-element, if the page has one), without parts that are marked as page furniture.
+element or the articles, if the page has them).  Names of elements, such as sidebar,
+tell furniture from content only where the scores leave it open.
 """
 
 from __future__ import annotations
 
 import html
-import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,127 +41,171 @@ _FURNITURE_NAMES = re.compile(
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?、。]")
+_ARTICLES = frozenset(("article", "main"))
+_NEVER_CONTENT = re.compile(r"ads?|adverts?|advertisement|comments?|disqus|newsletter|related|replies|respond|sidebar|"
+                            r"sponsor(?:ed)?")
 _CONTENT_ELEMENTS = frozenset("html body main article section div td".split())
 
 
-def text_blocks(page: str) -> list[tuple[tuple, str]]:
-    """Blocks of text in page order, each with its path; furniture and markup are left out.
+class Page:
+    """The blocks of text of a page in page order, in the tree of the elements around them.
 
-    A path is a tuple of (tag, number of the element), from root to block.
+    Elements are numbered as they open, so each has a greater number than those around it.
+    A tag path is numbered once and refers to the path above it.
     """
-    open_tags: list[tuple[str, int, bool]] = []
-    named_elements = set()
-    blocks, words, path, count = [], [], (), 0
-
-    def finish():
-        text = " ".join("".join(words).split())
-        if text:
-            blocks.append((path, text))
-        words.clear()
-
-    for m in _TOKEN.finditer(page):
-        tag = m["tag"]
-        if tag is None:
-            token = m[0]
-            if token[0] != "<" or token == "<":
-                if not (open_tags and open_tags[-1][2]):
-                    if not words:
-                        path = tuple(t[:2] for t in open_tags if t[0] not in _INLINE)
-                    words.append(html.unescape(token))
-            elif m["raw"]:
-                words.append(" ")
-            continue
-        tag = tag.lower()
-        if tag not in _INLINE:
-            finish()
-        elif tag in ("br", "img"):
-            words.append(" ")
-        if m["end"]:
-            if any(t[0] == tag for t in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
-        elif tag not in _VOID and not m["attributes"].endswith("/"):
+
+    def __init__(self, page: str):
+        self.parent, self.tag, self.path = [0], ["html"], [0]
+        self.named, self.in_article = [""], [False]
+        self.blocks: list[tuple[int, str]] = []
+        self._read(page)
+
+    def _open(self, parent: int, tag: str, name: str, paths: dict) -> int:
+        self.parent.append(parent)
+        self.tag.append(tag)
+        self.path.append(paths.setdefault((self.path[parent], tag), len(paths) + 1))
+        self.named.append(name)
+        self.in_article.append(self.in_article[parent] or self.tag[parent] in _ARTICLES)
+        return len(self.tag) - 1
+
+    def _read(self, page: str) -> None:
+        open_tags: list[tuple[str, int, bool]] = [("", 0, False)]
+        opened, paths, words, place = Counter(), {}, [], 0
+
+        def finish():
+            text = " ".join("".join(words).split())
+            if text:
+                self.blocks.append((place, text))
+            words.clear()
+
+        for m in _TOKEN.finditer(page):
+            tag = m["tag"]
+            if tag is None:
+                token = m[0]
+                if token[0] != "<" or token == "<":
+                    if not open_tags[-1][2]:
+                        if not words:
+                            place = open_tags[-1][1]
+                        words.append(html.unescape(token))
+                elif m["raw"]:
+                    words.append(" ")
+                continue
+            tag = tag.lower()
             if tag not in _INLINE:
-                # An open paragraph ends at the next block, an item or cell at the next of its kind.
-                for k in range(len(open_tags) - 1, -1, -1):
-                    name = open_tags[k][0]
-                    if name in _CLOSED_BY_BLOCKS or name == tag and name in _CLOSES_ITSELF:
-                        del open_tags[k:]
-                        break
-                    if name not in _INLINE:
+                finish()
+            elif tag in ("br", "img"):
+                words.append(" ")
+            if m["end"]:
+                while opened[tag]:
+                    last = open_tags.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
                         break
-            count += 1
-            named = " ".join(_NAMED.findall(m["attributes"])) if m["attributes"] else ""
-            names = {n["name"].lower() for n in _FURNITURE_NAMES.finditer(named)} if named else set()
-            in_article = (names or tag == "header") and any(t[0] in ("article", "main") for t in open_tags)
-            if in_article:
-                names = names - {"header"} if tag != "header" else set()
-            if names and tag not in _INLINE and tag not in ("html", "body", "main"):
-                named_elements.add(count)
-            furniture = (bool(open_tags) and open_tags[-1][2]
-                         or tag in _FURNITURE_TAGS and not (tag == "header" and in_article)
-                         or tag in _INLINE and bool(names)
-                         or bool(m["attributes"] and _HIDDEN.search(m["attributes"])))
-            open_tags.append((tag, count, furniture))
-    finish()
-    return _without_named(blocks, named_elements) if named_elements else blocks
-
-
-def _without_named(blocks: list[tuple[tuple, str]], named: set[int]) -> list[tuple[tuple, str]]:
-    """Blocks outside elements that are furniture by their name.
-
-    An element that holds an article is a wrapper whatever its name.  So is one with half of the
-    page's content, unless an article stands outside all named elements.
+            elif tag not in _VOID and not m["attributes"].endswith("/"):
+                if tag not in _INLINE:
+                    # An open paragraph ends at the next block, an item or cell at the next of its kind.
+                    for k in range(len(open_tags) - 1, 0, -1):
+                        name = open_tags[k][0]
+                        if name in _CLOSED_BY_BLOCKS or name == tag and name in _CLOSES_ITSELF:
+                            opened.subtract(t[0] for t in open_tags[k:])
+                            del open_tags[k:]
+                            break
+                        if name not in _INLINE:
+                            break
+                _, around, hidden = open_tags[-1]
+                within = self.in_article[around] or self.tag[around] in _ARTICLES
+                named = " ".join(_NAMED.findall(m["attributes"])) if m["attributes"] else ""
+                name = next((n["name"].lower() for n in _FURNITURE_NAMES.finditer(named)), "") if named else ""
+                hidden = (hidden or tag in _FURNITURE_TAGS and not (tag == "header" and within)
+                          or tag in _INLINE and bool(name) and not within
+                          or bool(m["attributes"] and _HIDDEN.search(m["attributes"])))
+                element = around if tag in _INLINE else self._open(
+                    around, tag, "" if tag in ("html", "body", "main", "header") else name, paths)
+                open_tags.append((tag, element, hidden))
+                opened[tag] += 1
+        finish()
+
+    def content(self) -> list[bool]:
+        """Whether each block's path has a score of half the page's mean or more.
+
+        The score fuses the ratios of text and of punctuation to pieces, smoothed over neighbouring paths.
+        """
+        sums = defaultdict(lambda: [0, 0, 0])
+        for element, text in self.blocks:
+            entry = sums[self.path[element]]
+            entry[0] += len(text)
+            entry[1] += len(_PUNCTUATION.findall(text))
+            entry[2] += 1
+        ratios = [length / n * (1 + marks / n) for length, marks, n in sums.values()]
+        smooth = [sum(ratios[max(0, i - 1):i + 2]) / 4 + ratios[i] / 2 for i in range(len(ratios))]
+        scores = dict(zip(sums, smooth, strict=True))
+        threshold = sum(smooth) / max(len(smooth), 1) / 2
+        return [scores[self.path[element]] >= threshold for element, _ in self.blocks]
+
+    def held(self, sizes: list[int]) -> list[int]:
+        """The sum of the blocks' sizes in each element."""
+        total = [0] * len(self.tag)
+        for (element, _), size in zip(self.blocks, sizes, strict=True):
+            total[element] += size
+        for element in range(len(total) - 1, 0, -1):
+            total[self.parent[element]] += total[element]
+        return total
+
+    def keep(self, chosen: set[int], inside: bool) -> None:
+        """Keep only the blocks inside the chosen elements, or only those outside."""
+        within = [0 in chosen]
+        for element in range(1, len(self.tag)):
+            within.append(within[self.parent[element]] or element in chosen)
+        self.blocks = [b for b in self.blocks if within[b[0]] == inside]
+
+
+def _furniture(page: Page) -> set[int]:
+    """Elements that are furniture by their name, as far as scores don't speak against it.
+
+    In an article, prose under a name such as menu or share belongs to it, but comments, adverts and sidebars never do.
+    Elsewhere an element that holds an unnamed article is a wrapper, whatever its name.  So is one with half of
+    the page's content, unless an article stands outside all named elements.
     """
-    content = set(content_paths(blocks))
-    total, held, wrappers, apart = 0, defaultdict(int), set(), False
-    for path, text in blocks:
-        size = len(text) if path in content else 0
-        total += size
-        article = False
-        for tag, element in reversed(path):
-            if element in named:
-                held[element] += size
-                if article or tag == "article":
-                    wrappers.add(element)
-            elif tag in ("article", "main"):
-                article = True
-        apart |= article and not any(element in named for _, element in path)
-    furniture = {e for e, size in held.items() if e not in wrappers and (apart or 2 * size < total)}
-    return [b for b in blocks if not any(element in furniture for _, element in b[0])]
-
-
-def path_scores(blocks: list[tuple[tuple, str]]) -> dict[tuple, float]:
-    """Fused and smoothed ratios of text and punctuation per path of tag names."""
-    sums = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
-        entry = sums[tuple(tag for tag, _ in path)]
-        entry[0] += len(text)
-        entry[1] += len(_PUNCTUATION.findall(text))
-        entry[2] += 1
-    ratios = [length / n * (1 + marks / n) for length, marks, n in sums.values()]
-    smooth = [sum(ratios[max(0, i - 1):i + 2]) / 4 + ratios[i] / 2 for i in range(len(ratios))]
-    return dict(zip(sums, smooth, strict=True))
-
-
-def content_paths(blocks: list[tuple[tuple, str]]) -> list[tuple]:
-    """Paths of the blocks whose score reaches half of the page's mean."""
-    scores = path_scores(blocks)
-    threshold = sum(scores.values()) / max(len(scores), 1) / 2
-    return [path for path, _ in blocks if scores[tuple(tag for tag, _ in path)] >= threshold]
+    named = [e for e, name in enumerate(page.named) if name]
+    if not named:
+        return set()
+    sizes = [len(text) * is_content for (_, text), is_content in zip(page.blocks, page.content(), strict=True)]
+    held = page.held(sizes)
+    articles, under_name = [False] * len(page.tag), [False] * len(page.tag)
+    for e in range(1, len(page.tag)):
+        under_name[e] = under_name[page.parent[e]] or bool(page.named[e])
+    for e in range(len(page.tag) - 1, 0, -1):
+        articles[page.parent[e]] |= articles[e] or page.tag[e] in _ARTICLES and not page.named[e]
+    apart = any((page.in_article[e] or page.tag[e] in _ARTICLES) and not under_name[e] for e, _ in page.blocks)
+
+    def belongs(e):
+        if page.in_article[e]:
+            return held[e] > 0 and not _NEVER_CONTENT.fullmatch(page.named[e])
+        return articles[e] or page.tag[e] == "article" or not apart and 2 * held[e] >= held[0]
+
+    return {e for e in named if not belongs(e)}
 
 
 def main_text(page: str | None) -> str:
     """The page's main text, blocks separated by an empty line; empty if there is none."""
-    blocks = text_blocks(page or "")
-    if not blocks:
-        return ""
-    content = content_paths(blocks)
-    content = [path for path in content if any(tag == "main" for tag, _ in path)] or content
-    root = os.path.commonprefix(content)
-    while root and root[-1][0] not in _CONTENT_ELEMENTS:
-        root = root[:-1]
-    return "\n\n".join(text for path, text in blocks if path[:len(root)] == root)
+    page = Page(page or "")
+    page.keep(_furniture(page), inside=False)
+    sizes = [len(text) * is_content for (_, text), is_content in zip(page.blocks, page.content(), strict=True)]
+    held = page.held(sizes)
+    # What stands beside the main element, or beside articles with most of the content, is not part of the text.
+    for tag in ("main", "article"):
+        chosen = {e for e, name in enumerate(page.tag) if name == tag and held[e] and not page.in_article[e]}
+        if chosen and (tag == "main" or 2 * sum(held[e] for e in chosen) >= held[0]):
+            break
+    else:
+        chosen = {0}
+    if len(chosen) == 1:
+        # The smallest element with all of the content in it.
+        [top] = chosen
+        chosen = {max(e for e, size in enumerate(held) if e >= top and size == held[top]
+                      and (e == top or page.tag[e] in _CONTENT_ELEMENTS))}
+    page.keep(chosen, inside=True)
+    return "\n\n".join(text for _, text in page.blocks)
 
 
 def extract_main_text(pages: DataFrame, page: str = "html") -> DataFrame:

@@ -188,6 +188,25 @@ def test_names_of_wrappers_and_article_headers_drop_nothing():
     assert main_text.main_text(f"<body><div class=ad><p>{text}</div><article><p>Short.</article>") == "Short."
 
 
+@pytest.mark.parametrize("part", [
+    '<section id="market-share"><p>Shares rose, they say.</section>', '<section id="notice-period"><p>It is short, they say.</section>',
+    '<div class="menu"><p>Soup, bread and wine.</div>', '<p>A <span class="share">third</span> of it, no more.'])
+def test_scores_decide_within_articles_and_nothing_beside_them_stays(part):
+    text = "A long sentence, with a comma. " * 7
+    beside = '<div class="box"><p>Buy now, it is cheap.</div><div class=tags><a>one</a> <a>two</a></div>'
+    found = main_text.main_text(f"<body><article><h1>T</h1><p>{text}</p>{part}<p>{text}</article>{beside}")
+    assert found.split("\n\n") == ["T", text.strip(), re.sub("<[^>]*>", "", part), text.strip()]
+
+
+def test_main_text_of_a_table_of_pages(spark):
+    nested = "<div>" * 50_000 + "Deep, but found."
+    pages = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "<p>One, two.", 0), (3, "<p>One, two.", 0), (4, nested, 0)],
+                                  "page_id long, html string, TEXT int")
+    found = sorted((r["page_id"], r["text"]) for r in main_text.extract_main_text(pages).collect())
+    assert found == [(1, ""), (2, ""), (3, "One, two."), (3, "One, two."), (4, "Deep, but found.")]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_quality_model_holds_on_held_out_labels(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
