@@ -15,10 +15,6 @@ def round_half_even(col: Column, digits: int) -> Column:
     return F.rint(col * F.lit(scale)) / F.lit(scale)
 
 
-def nan_to_null(col: Column) -> Column:
-    return F.when(~F.isnan(col), col)
-
-
 _SPLITTER = 134217729.0  # 2**27 + 1, Veltkamp splitting constant for doubles
 
 
