@@ -269,7 +269,7 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_ordinal_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordinal codes over all training rows (saved with each model version)."""
-    return codes(_pipe(spark, tables_dir))
+    return category_codes(_pipe(spark, tables_dir))
 
 
 def encoded_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
