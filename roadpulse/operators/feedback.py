@@ -78,6 +78,15 @@ def record_feedback(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return type_feedback(collapse_repeats(accepted)), rejected
 
 
+def confirmed_outcomes(feedback: DataFrame) -> DataFrame:
+    """(incident_id, confirmed_closure): what the newest entry on each incident says.
+
+    Entries without a time count as the oldest; of equal times the last appended one is the newest.
+    """
+    age = F.struct(F.col("recorded_at").isNotNull(), "recorded_at", "log_offset")
+    return feedback.groupBy("incident_id").agg(F.max_by("actual_required_closure", age).alias("confirmed_closure"))
+
+
 def learning_log(feedback: DataFrame) -> DataFrame:
     order = [F.col("recorded_at").desc_nulls_last(), F.col("log_offset").desc()]
     out = ordered_positions(feedback, order)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import approx, cleaning, features, forecast, reports, spatial, timeseries, versions
+from roadpulse.operators import approx, cleaning, features, forecast, reports, spatial, standby, timeseries, versions
 from roadpulse.plans.history import IncidentPipeline
 from roadpulse.session import materialize, new_run_dir
 from roadpulse.sources.tables import read_csv, write_csv
@@ -240,6 +240,11 @@ def incident_spatial_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     return spatial.density_clusters(pts, eps_km=0.2, min_pts=10)
 
 
+def standby_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty places to wait, so that many past incidents lie within two kilometres of one."""
+    return standby.standby_positions(_history(spark, tables_dir).filter("coords_valid"))
+
+
 # ---------------------------------------------------------------- change over time
 
 def lookup_bundle_drift(spark: SparkSession, tables_dir: str,

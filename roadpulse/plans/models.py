@@ -189,12 +189,11 @@ def closure_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("score", vector_to_array(F.col("probability"))[1])
 
 
-def train_and_publish(p: IncidentPipeline) -> tuple[str, dict, dict]:
-    """Train both models for this history build and publish them as one version."""
+def train_version(p: IncidentPipeline, frame: DataFrame) -> tuple[str, dict, dict]:
+    """Train both models on a model frame of this history build and save them as one version, not yet in use."""
     spark = p.spark
     version = _params_key(p)
     version_dir = f"{models_root(spark)}/{version}"
-    frame = model_frame(p)
     closure = _fit_closure(p, frame, version_dir)
     clearance = _fit_clearance(p, frame, version_dir)
     if not stage_done(spark, version_dir, "bundle"):
@@ -203,10 +202,28 @@ def train_and_publish(p: IncidentPipeline) -> tuple[str, dict, dict]:
         p.lookups.write.parquet(f"{out}/lookups")
         write_json(spark, f"{out}/threshold.json", {"threshold": closure.get("threshold")})
         finish(spark, f"{version_dir}/bundle", out)
-    write_marker(spark, _latest_marker(spark, p.export_path), version)
     return version, closure, clearance
 
 
+def version_in_use(p: IncidentPipeline) -> str:
+    """The version that scores events for this history build: its own, unless a retrained one replaced it."""
+    own = _params_key(p)
+    return (read_marker(p.spark, f"{models_root(p.spark)}/{own}/_IN_USE") or own).strip()
+
+
+def put_in_use(p: IncidentPipeline, version: str) -> None:
+    """Let a complete version score events for this history build."""
+    write_marker(p.spark, f"{models_root(p.spark)}/{_params_key(p)}/_IN_USE", version)
+    write_marker(p.spark, _latest_marker(p.spark, p.export_path), version)
+
+
+def train_and_publish(p: IncidentPipeline) -> tuple[str, dict, dict]:
+    """Train both models for this history build and publish them as one version."""
+    trained = train_version(p, model_frame(p))
+    write_marker(p.spark, _latest_marker(p.spark, p.export_path), version_in_use(p))
+    return trained
+
+
 class ModelBundle:
     """A complete saved version: models, codes, lookups and threshold."""
 
@@ -364,9 +381,9 @@ def train_and_publish_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ensure_bundle(spark: SparkSession, tables_dir: str) -> ModelBundle:
-    """The bundle trained on this history build, training it when missing."""
+    """The bundle in use for this history build, training it when missing."""
     p = _pipe(spark, tables_dir)
     version = _params_key(p)
     if not stage_done(spark, f"{models_root(spark)}/{version}", "bundle"):
         train_and_publish(p)
-    return ModelBundle(spark, version)
+    return ModelBundle(spark, version_in_use(p))
