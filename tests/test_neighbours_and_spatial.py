@@ -66,6 +66,18 @@ def test_exact_top_k_matches_brute_force(spark, classes):
         assert have == want, r["id"]
 
 
+def test_cells_follow_density(spark):
+    """Forty times the incidents in the same city leave the positions per cell within their bound."""
+    largest = {}
+    for n in (150, 6000):
+        tree = neighbours.build_index(make_candidates(spark, n), capacity=16)
+        per_leaf = tree.leaves.groupBy("level", "ci", "cj").agg(
+            F.countDistinct("_lat", "_lon").alias("places"), F.count(F.lit(1)).alias("n")).collect()
+        assert sum(r.n for r in per_leaf) == n  # every candidate has one leaf
+        largest[n] = max(r.places for r in per_leaf)
+    assert largest[6000] <= 16
+
+
 @pytest.mark.parametrize("classes", [False, True])
 def test_radius_counts_match_brute_force(spark, classes):
     cands_df = make_candidates(spark).withColumn("requires_road_closure",
