@@ -15,6 +15,7 @@ before anything is estimated; their number does not grow with the corpus.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -107,15 +108,29 @@ def votes(kind: str, text: str, start: int, end: int) -> tuple[int, ...]:
     return shape, gazetteer, context, grouping
 
 
+def _joined(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover together, from left to right."""
+    starts, ends = [], []
+    for a, b in sorted(spans):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
 def _proposed(text: str, strict: dict) -> list[tuple[str, int, int, int]]:
     """Proposed spans clear of the strict ones and of each other, with their votes as one number."""
-    taken = sorted(s for spans in strict.values() for s in spans)
+    taken = [s for spans in strict.values() for s in spans]
     found = []
     for kind, pattern in _PROPOSALS.items():
+        starts, ends = _joined(taken)
         for m in pattern.finditer(text):
             start, end = m.span()
-            if (kind != "secret" or any(c in "0123456789" for c in m[0])) and not any(
-                    a < end and start < b for a, b in taken):
+            before = bisect_left(starts, end)  # stretches that begin before this span ends
+            if (kind != "secret" or any(c in "0123456789" for c in m[0])) and not (
+                    before and ends[before - 1] > start):
                 found.append((kind, start, end, sum(
                     v * 3 ** i for i, v in enumerate(votes(kind, text, start, end)))))
         taken += [f[1:3] for f in found if f[0] == kind]

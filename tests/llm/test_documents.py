@@ -6,6 +6,7 @@ All texts here, personal data and credentials included, are made up for the test
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 
@@ -139,6 +140,30 @@ def test_strict_personal_data_matches_plain_patterns():
             k: [m.span() for m in re.finditer(p, text) if ok(m[0])] for k, (p, ok) in patterns.items()}
 
 
+def test_proposed_spans_stay_clear_of_all_others():
+    rnd = random.Random(4)
+    pieces = ["4111 1111 1111 1111", "a@b.example", "+49 30 1234567", "030 1234 5678", "k3y" * 9, "12345678901234", " ", ", "]
+    for _ in range(300):
+        text = "".join(rnd.choice(pieces) for _ in range(30))
+        strict = personal_data.strict_spans(text)
+        found = personal_data._proposed(text, strict)
+        spans = [f[1:3] for f in found]
+        others = [s for each in strict.values() for s in each]
+        assert not any(a < d and c < b for i, (a, b) in enumerate(spans) for c, d in others + spans[:i])
+        # Whatever a pattern matches is proposed, unless another span is in its way.
+        for kind, pattern in personal_data._PROPOSALS.items():
+            for m in pattern.finditer(text):
+                assert (kind, *m.span()) in [f[:3] for f in found] or any(
+                    a < m.end() and m.start() < b for a, b in others + spans) or not re.search("[0-9]", m[0])
+
+
+def test_very_many_spans_in_one_text_take_little_time():
+    text = "030 1234 5678, a@b.example; " * 50_000
+    began = time.process_time()
+    assert len(personal_data._proposed(text, personal_data.strict_spans(text))) == 50_000
+    assert time.process_time() - began < 20  # comparing all pairs would take hours
+
+
 def test_personal_data_is_found_and_redacted(spark):
     key = "0123456789abcdef" * 2
     texts = [f'call token = "{key}" now'] * 30 + ["see 6914592418178720 there"] * 30 + [
