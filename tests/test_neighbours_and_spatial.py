@@ -66,6 +66,23 @@ def test_exact_top_k_matches_brute_force(spark, classes):
         assert have == want, r["id"]
 
 
+def test_large_trees_are_shuffled_not_broadcast(spark, monkeypatch):
+    """Cells beyond the broadcast bound reach the walk by shuffle, with the same neighbours."""
+    cands = make_candidates(spark)
+    tree = neighbours.build_bonus_index(cands)
+    tree.leaves.collect()
+    assert "BroadcastExchange" not in tree.leaves._jdf.queryExecution().executedPlan().toString()
+    req = neighbours.requests_frame(cands.filter("id < 'I00040'"), "id", F.col("latitude"), F.col("longitude"),
+                                    F.col("event_cause"), F.col("corridor"), F.lit(5))
+
+    def found():
+        return sorted(neighbours.exact_top_k(tree, req).select("q_id", "rank", "id").collect())
+
+    small = found()
+    monkeypatch.setattr(neighbours, "BROADCAST_CELLS", 0)
+    assert len(small) == 200 and found() == small
+
+
 def test_cells_follow_density(spark):
     """Forty times the incidents in the same city leave the positions per cell within their bound."""
     largest = {}
