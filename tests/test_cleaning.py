@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import cleaning, versions
 from roadpulse.sources.tables import INCIDENT_EXPORT_SCHEMA
+from roadpulse.streaming.jobs import CLEAN_DDL
 
 
 def raw_rows(spark, rows):
@@ -111,3 +112,12 @@ def test_cleaning_scan_reads_only_needed_columns(spark, tiny):
     for line in schemas:
         for c in DROPPED_COLUMNS:
             assert f"{c}:" not in line, c
+
+
+def test_version_order_key_holds_each_text_once(spark):
+    """The key travels through shuffles with every row, so it repeats no text."""
+    rows = spark.createDataFrame([], CLEAN_DDL)
+    key = rows.select(versions.version_rank_key(rows.columns).alias("key")).schema["key"].dataType
+    for column in versions.TEXT_COLUMNS:
+        assert [name for name in key.names if name.endswith(f"_{column}") or name == column] == [column]
+    assert set(rows.columns) <= set(key.names)
