@@ -121,3 +121,10 @@ def test_version_order_key_holds_each_text_once(spark):
     for column in versions.TEXT_COLUMNS:
         assert [name for name in key.names if name.endswith(f"_{column}") or name == column] == [column]
     assert set(rows.columns) <= set(key.names)
+
+
+def test_versions_of_an_incident_are_shuffled_once(spark):
+    columns = spark.createDataFrame([], CLEAN_DDL).columns
+    cleaned = spark.createDataFrame([(None,) * len(columns)], CLEAN_DDL)
+    for result in (versions.current_state(cleaned), versions.version_history(cleaned)):
+        assert result._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1

@@ -27,6 +27,10 @@ def test_parse_utc_formats(spark):
         ("2024-01-05 10:00:00", dt.datetime(2024, 1, 5, 10, tzinfo=UTC)),
         ("2024-01-05T10:00:00+05:30", dt.datetime(2024, 1, 5, 4, 30, tzinfo=UTC)),
         (" 2024-01-05T10:00:00Z\n", dt.datetime(2024, 1, 5, 10, tzinfo=UTC)),
+        ("2024-01-05 10:00:00.1234567890123-05:00", dt.datetime(2024, 1, 5, 15, 0, 0, 123456, tzinfo=UTC)),
+        ("2024-01-05", None),
+        ("2024-01-05 10:00", None),
+        ("2024-01-05 10:00:00 Europe/Paris", None),
         ("2024-02-31 10:00:00", None),
         ("31-02-2024 25:61", None),
         ("0000-00-00 00:00:00", None),
