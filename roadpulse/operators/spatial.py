@@ -10,6 +10,8 @@ grid whose cells have a diagonal of at most ``eps``:
   with the points of the surrounding cells, so pair work stays linear in the
   number of points (at most ~``min_pts`` probes per neighbouring cell) even
   when one spot holds a large share of all incidents;
+* cells are linked through the points that face each other across their common
+  side; point pairs are only compared between cells that this leaves apart;
 * identical positions are collapsed into one weighted point first.
 """
 
@@ -52,6 +54,19 @@ def hotspot_regions(history: DataFrame, min_count: int = 5, mean_factor: float =
         "region_incidents")
 
 
+def _facing_links(nodes: DataFrame, eps_km: float) -> DataFrame:
+    """Links (src, dst) between cells that share a side, as far as their outermost core points there show them."""
+    links = None
+    for step, axis in (("ci", "lat"), ("cj", "lon")):
+        behind = nodes.select(*[(F.col(c) - 1 if c == step else F.col(c)).alias(c) for c in ("ci", "cj")],
+                              F.col("node").alias("dst"), F.col(f"low_{axis}").alias("o"))
+        facing = nodes.select("ci", "cj", F.col("node").alias("src"), F.col(f"high_{axis}").alias("p")).join(
+            behind, ["ci", "cj"]).filter(haversine_km(
+                F.col("p.lat"), F.col("p.lon"), F.col("o.lat"), F.col("o.lon")) <= F.lit(eps_km)).select("src", "dst")
+        links = facing if links is None else links.unionByName(facing)
+    return links
+
+
 def density_clusters(points: DataFrame, eps_km: float = 0.2, min_pts: int = 10,
                      id_col: str = "id", lat_col: str = "latitude", lon_col: str = "longitude"
                      ) -> DataFrame:
@@ -100,17 +115,25 @@ def density_clusters(points: DataFrame, eps_km: float = 0.2, min_pts: int = 10,
     pos = pos.join(core, "pos_id", "left").withColumn("is_core", F.coalesce("is_core", F.lit(False)))
     pos = pos.checkpoint(eager=True)
 
-    # Core links: within a cell all cores are linked; across cells, core pairs within eps.
+    # Core links: within a cell all cores are linked.  Across cells, most are found by the points that face each
+    # other; pairs of core points are only compared for cells that these leave in different clusters.
     cores = pos.filter("is_core")
     cell_node = F.concat_ws("_", F.col("ci").cast("string"), F.col("cj").cast("string"))
     cores = cores.withColumn("node", cell_node)
-    core_other = cores.select("ci", "cj", F.col("node").alias("dst"), F.col("lat").alias("o_lat"),
-                              F.col("lon").alias("o_lon"))
-    links = around(cores.select("node", "lat", "lon", "ci", "cj")).join(core_other, ["ci", "cj"]) \
-        .filter((F.col("node") != F.col("dst")) & (haversine_km(
-            F.col("lat"), F.col("lon"), F.col("o_lat"), F.col("o_lon")) <= F.lit(eps_km))) \
-        .select(F.col("node").alias("src"), "dst").distinct()
-    comp = connected_components(cores.select(F.col("node").alias("v")), links)
+    nodes = cores.groupBy("node", "ci", "cj").agg(*[
+        by(F.struct("lat", "lon"), c).alias(f"{name}_{c}") for c in ("lat", "lon")
+        for name, by in (("low", F.min_by), ("high", F.max_by))]).checkpoint(eager=True)
+    links = _facing_links(nodes, eps_km)
+    found = connected_components(nodes.select(F.col("node").alias("v")), links).withColumnRenamed("v", "node")
+    apart = nodes.select("node", "ci", "cj").join(found, "node").checkpoint(eager=True)
+    beside = apart.select("ci", "cj", F.col("node").alias("dst"), F.col("component").alias("o_component"))
+    open_pairs = around(apart).join(beside, ["ci", "cj"]).filter(F.col("component") < F.col("o_component")).select(
+        "node", "dst")
+    ends = cores.select(F.col("node").alias("dst"), F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"))
+    more = open_pairs.join(cores.select("node", "lat", "lon"), "node").join(ends, "dst").filter(haversine_km(
+        F.col("lat"), F.col("lon"), F.col("o_lat"), F.col("o_lon")) <= F.lit(eps_km)).select(
+        F.col("node").alias("src"), "dst").distinct()
+    comp = connected_components(nodes.select(F.col("node").alias("v")), links.unionByName(more))
     core_pts = cores.join(comp.withColumnRenamed("v", "node"), "node")
     cluster_ids = core_pts.groupBy("component").agg(F.min("min_id").alias("cluster_id"))
     core_pts = core_pts.join(cluster_ids, "component").select("pos_id", "cluster_id", "ci", "cj",

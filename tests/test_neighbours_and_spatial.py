@@ -178,3 +178,15 @@ def test_approximate_search_meets_recall_bound(spark, tiny):
     assert sum(shares) / len(shares) >= 0.95 and min(shares) >= 0.6
     merged = approx.merge(exact, on=["query_id", "id"], suffixes=("", "_x"))
     assert (abs(merged.score - merged.score_x) < 1e-9).all()
+
+
+def test_crowded_cells_are_linked_without_comparing_their_points(spark, monkeypatch):
+    side = 0.99 * 0.2 / spatial.KM_PER_DEGREE / 2 ** 0.5
+    pts = [(f"{c}{i:03d}", (10300 + c + 0.1 + 0.8 * i / 400) * side, (62000 + 0.1 + 0.8 * (i * 7 % 400) / 400) * side)
+           for c in (0, 1) for i in range(400)]
+    links = spatial.connected_components
+    seen = []
+    monkeypatch.setattr(spatial, "connected_components", lambda v, e: seen.append(e.count()) or links(v, e))
+    found = spatial.density_clusters(spark.createDataFrame(pts, "id string, latitude double, longitude double"), 0.2, 10)
+    assert {(r.is_core, r.cluster_id) for r in found.collect()} == {(True, "0000")}
+    assert seen == [1, 1]  # the facing points link the cells, and nothing is left to compare
