@@ -21,6 +21,7 @@ from roadpulse.session import work_root
 CELL = ["lat_grid", "lon_grid"]
 POSITIONS = ("rank int, lat_grid int, lon_grid int, latitude double, longitude double, newly_covered bigint, "
              "covered_share double")
+_NEAR_CELL = 1e-4  # in cells, some 10 mm
 
 
 def cell_reach(points: DataFrame, cells: DataFrame, radius_km: float, grid_scale: float = 1000.0) -> DataFrame:
@@ -42,12 +43,17 @@ def cell_reach(points: DataFrame, cells: DataFrame, radius_km: float, grid_scale
     def within(cell: Column) -> Column:
         return haversine_km(lat, lon, cell_lat, cell / grid_scale) <= radius_km
 
-    # The run's ends are taken a little too wide and then settled by the distance itself.
-    runs = by_row.select("*", F.ceil((lon - half) * grid_scale - 1e-6).cast("int").alias("first"),
-                         F.floor((lon + half) * grid_scale + 1e-6).cast("int").alias("last"))
-    runs = runs.select("lat_grid", "weight", F.when(within(F.col("first")), F.col("first")).otherwise(
-        F.col("first") + 1).alias("first"), F.when(within(F.col("last")), F.col("last") + 1).otherwise(
-        F.col("last")).alias("behind")).filter("first < behind")
+    # An end that lies almost on a cell is settled by the distance itself, which costs more than all the rest.
+    runs = by_row.select("*", ((lon - half) * grid_scale).alias("west"), ((lon + half) * grid_scale).alias("east"))
+    first, last = (F.round(c).cast("int") for c in ("west", "east"))
+    runs = runs.select(
+        "lat_grid", "weight",
+        F.when(F.abs(F.col("west") - first) > _NEAR_CELL, F.ceil("west").cast("int")).when(
+            within(first), first).otherwise(first + 1).alias("first"),
+        F.when(F.abs(F.col("east") - last) > _NEAR_CELL, F.floor("east").cast("int") + 1).when(
+            within(last), last + 1).otherwise(last).alias("behind"))
+    # An empty run adds and takes away at one cell.  A filter would work out its angles several times over.
+    runs = runs.withColumn("behind", F.greatest("first", "behind"))
     steps = runs.select("lat_grid", F.explode(F.array(
         F.struct(F.col("first").alias("lon_grid"), F.col("weight").alias("step")),
         F.struct(F.col("behind").alias("lon_grid"), (-F.col("weight")).alias("step")))).alias("s")).select(
@@ -59,6 +65,16 @@ def cell_reach(points: DataFrame, cells: DataFrame, radius_km: float, grid_scale
     return merged.withColumn("reached", F.sum("step").over(along)).filter("asked").select(*CELL, "reached")
 
 
+def weighted_points(incidents: DataFrame) -> DataFrame:
+    """Each place of incidents once with their number as its weight, in equal parts for all tasks.
+
+    A place stands for dozens of rows later, so the table is spread however few bytes it has.
+    """
+    parts = int(incidents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = incidents.groupBy("latitude", "longitude", *CELL).agg(F.count("*").alias("weight"))
+    return places.repartition(parts, "latitude", "longitude")
+
+
 def standby_positions(incidents: DataFrame, positions: int = 20, radius_km: float = 2.0,
                       grid_scale: float = 1000.0) -> DataFrame:
     """Up to ``positions`` grid cells, each reaching the most incidents that none before it reaches.
@@ -69,7 +85,7 @@ def standby_positions(incidents: DataFrame, positions: int = 20, radius_km: floa
     """
     spark = incidents.sparkSession
     work_root(spark)
-    points = incidents.groupBy("latitude", "longitude", *CELL).agg(F.count("*").alias("weight")).checkpoint()
+    points = weighted_points(incidents).checkpoint()
     cells = points.select(*CELL).distinct()
     total = points.agg(F.sum("weight")).first()[0] or 0
     reach = cell_reach(points, cells, radius_km, grid_scale).checkpoint()

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from roadpulse.functions.geo import haversine_km_py
-from roadpulse.operators.standby import standby_positions
+from roadpulse.operators.standby import cell_reach, standby_positions, weighted_points
 
 SCHEMA = "latitude double, longitude double, lat_grid int, lon_grid int"
 
@@ -37,3 +37,21 @@ def test_equals_plain_choice(spark, spread, positions):
 
 def test_no_incidents_no_positions(spark):
     assert standby_positions(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_small_tables_are_spread_over_all_tasks(spark):
+    points = [(12.9 + i / 1e4, 77.6, 12900 + i // 10, 77600) for i in range(200)]
+    spread = weighted_points(spark.createDataFrame(points * 2, SCHEMA))
+    assert spread.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r["weight"] for r in spread.collect()} == {2}
+
+
+def test_reach_of_points_whose_circle_meets_a_cell(spark):
+    """The radius is just the distance to a cell, or a little less."""
+    cells = [(12970, 77590 + i) for i in range(-25, 26)]
+    for east, share in ((7, 1.0), (7, 1 - 1e-6), (18, 1 + 1e-12)):
+        radius = haversine_km_py(12.97, 77.59, 12.97, (77590 + east) / 1000) * share
+        found = cell_reach(spark.createDataFrame([(12.97, 77.59, 3)], "latitude double, longitude double, weight long"),
+                           spark.createDataFrame(cells, "lat_grid int, lon_grid int"), radius).collect()
+        want = {c: 3 * (haversine_km_py(12.97, 77.59, c[0] / 1000, c[1] / 1000) <= radius) for c in cells}
+        assert {(r["lat_grid"], r["lon_grid"]): r["reached"] for r in found} == want
