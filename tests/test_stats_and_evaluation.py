@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from roadpulse.operators import evaluation
-from roadpulse.operators.stats import exact_percentiles, ordered_positions, running_totals, value_counts
+from roadpulse.operators.stats import exact_percentiles, kth_cutoffs, ordered_positions, running_totals, value_counts
 
 
 def test_exact_percentiles_with_hot_group(spark):
@@ -69,3 +69,10 @@ def test_a_value_of_most_rows_fills_no_partition(spark):
     assert max(r["count"] for r in parts.groupBy("_pid").count().collect()) < 300
     got = exact_percentiles(df, ["g"], "v", {"m": 0.5, "top": 1.0}).first()
     assert (got.n, got.m, got.top) == (2000, 0.82, 1999.0)
+
+
+def test_cutoffs_have_the_exact_rank(spark):
+    values = spark.range(877).select(F.lit("a").alias("g"), F.xxhash64("id").alias("v"))
+    found = kth_cutoffs(values, ["g"], "v", [0.2, 0.8]).first()["cutoffs"]
+    ordered = [r.v for r in values.orderBy("v").collect()]
+    assert found == [int(float(ordered[175])), int(float(ordered[701]))]
